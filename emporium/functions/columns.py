@@ -92,7 +92,7 @@ def hours_crossed(start: str | Column, end: str | Column) -> Column:
     """Hour boundaries crossed from start to end (both cut to the hour)."""
     s = F.date_trunc("hour", col_(start).cast("timestamp_ntz"))
     e = F.date_trunc("hour", col_(end).cast("timestamp_ntz"))
-    return F.timestampdiff("HOUR", s, e).cast("bigint")
+    return F.timestamp_diff("HOUR", s, e).cast("bigint")
 
 
 def month_start(c: str | Column) -> Column:
