@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.operators.keys import union_all
+
 from emporium.functions.columns import blank_to_null, hours_crossed, strict_timestamp
 from emporium.plans import quality as q
 from emporium.plans.lake import Lake
@@ -20,7 +21,7 @@ DEFAULT_CHECK_TIME = "2018-12-31 00:00:00"
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return union_all(list(parts))
 
 
 def _tables(lake: Lake) -> dict[str, DataFrame]:
@@ -216,33 +217,19 @@ def row_count_check(spark: SparkSession, root: str, minimum: int = 100) -> DataF
     return counts.where(F.col("row_count") < minimum)
 
 
-def quality_report(spark: SparkSession, root: str, rules: Sequence[q.Rule] = q.DEFAULT_RULES, store: str | None = None) -> DataFrame:
-    """Run declared rules at warn severity, store failing rows, report each rule.
+def quality_report(spark: SparkSession, root: str, rules: Sequence[q.Rule] = q.DEFAULT_RULES) -> DataFrame:
+    """Run the declared rules at warn severity over stored silver and gold tables.
 
-    Failing rows of every rule are written once, as one Parquet table
-    partitioned by rule, under ``store`` (by default a new folder below the
-    session's work root). The summary is then read from what was written,
-    so the checks run once.
+    The tables are first written once to a new warehouse folder, so each
+    rule scans stored Parquet instead of re-running the cleansing plans;
+    every rule's failing rows are stored under ``quality/failing_rows``.
     """
-    t = _tables(Lake(spark, root))
-    failing = _union([q.failing_rows(r, t) for r in rules])
-    path = store or run_folder(spark, "quality")
-    failing.write.mode("overwrite").partitionBy("rule_id").parquet(f"{path}/failing_rows")
-    stored = spark.read.parquet(f"{path}/failing_rows")
-    counts = stored.groupBy("rule_id").agg(F.count(F.lit(1)).alias("failing_rows"))
-    meta = spark.createDataFrame([(r.rule_id, r.kind, r.table) for r in rules], "rule_id string, rule_kind string, table_name string")
-    out = meta.join(counts, "rule_id", "left").withColumn("failing_rows", F.coalesce("failing_rows", F.lit(0).cast("bigint")))
-    out = out.withColumn("status", F.when(F.col("failing_rows") == 0, "pass").otherwise("warn"))
-    passed = F.sum(F.when(F.col("status") == "pass", 1).otherwise(0)).over(_whole())
-    total = F.count(F.lit(1)).over(_whole())
-    return out.withColumn("pass_rate", F.round(passed * 100.0 / total, 1).cast("double"))
-
-
-def _whole():
-    from pyspark.sql import Window
-
-    # One row per rule: the window spans the rule list, not the data.
-    return Window.partitionBy(F.lit(1))
+    from emporium.plans.refresh import materialize, quality_summary
+
+    warehouse = run_folder(spark, "warehouse")
+    stored = materialize(spark, root, warehouse)
+    tables = {n: getattr(stored, n) for n in (*Lake.SILVER, *Lake.GOLD)}
+    return quality_summary(spark, tables, tuple(rules), f"{warehouse}/quality")
 
 
 def repair_duplicate_orders(spark: SparkSession, root: str) -> DataFrame:

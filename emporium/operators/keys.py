@@ -50,3 +50,21 @@ def payload_json(columns: Sequence[str]) -> Column:
 
 def sha256_hex(c: Column) -> Column:
     return F.sha2(c, 256)
+
+
+def union_all(parts: Sequence[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """Union many DataFrames by name as a balanced tree.
+
+    Chaining ``unionByName`` re-analyses an ever larger plan at each step;
+    pairing neighbours keeps the plan depth logarithmic in the part count.
+    """
+    parts = list(parts)
+    if not parts:
+        raise ValueError("nothing to union")
+    while len(parts) > 1:
+        paired = [
+            parts[i].unionByName(parts[i + 1], allowMissingColumns=allow_missing) if i + 1 < len(parts) else parts[i]
+            for i in range(0, len(parts), 2)
+        ]
+        parts = paired
+    return parts[0]

@@ -24,26 +24,46 @@ DEFAULT_AS_OF = "2018-12-31"
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, warehouse: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        as_of: str = DEFAULT_AS_OF,
+        warehouse: str | None = None,
+        stored: tuple[str, ...] = (),
+    ):
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.warehouse = warehouse
+        self.stored = set(stored)
+        self._feeds: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_warehouse(cls, spark: SparkSession, root: str, warehouse: str, as_of: str = DEFAULT_AS_OF) -> "Lake":
-        return cls(spark, root, as_of=as_of, warehouse=warehouse)
+    def from_warehouse(
+        cls, spark: SparkSession, root: str, warehouse: str, as_of: str = DEFAULT_AS_OF, stored: tuple[str, ...] | None = None
+    ) -> "Lake":
+        """Tables named in ``stored`` (default: all silver and gold) are read from ``warehouse``."""
+        return cls(spark, root, as_of=as_of, warehouse=warehouse, stored=cls.SILVER + cls.GOLD if stored is None else stored)
+
+    def path(self, name: str) -> str:
+        return f"{self.warehouse.rstrip('/')}/{name}"
 
     def _stored(self, name: str) -> DataFrame | None:
-        if self.warehouse is None:
+        if self.warehouse is None or name not in self.stored:
             return None
-        return self.spark.read.parquet(f"{self.warehouse.rstrip('/')}/{name}")
+        return self.spark.read.parquet(self.path(name))
 
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.root, name)
+        if name not in self._feeds:
+            self._feeds[name] = read_feed(self.spark, self.root, name)
+        return self._feeds[name]
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
 
     @property
     def states(self) -> DataFrame:
