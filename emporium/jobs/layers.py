@@ -33,7 +33,7 @@ SILVER_COLUMNS = {
 
 def _silver(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return getattr(Lake(spark, root), name).select(*SILVER_COLUMNS[name])
+        return getattr(Lake.shared(spark, root), name).select(*SILVER_COLUMNS[name])
 
     job.__name__ = name
     job.__doc__ = f"The cleansed {name.removeprefix('silver_').replace('_', ' ')} table."
@@ -51,32 +51,32 @@ silver_sellers = _silver("silver_sellers")
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
     """One row per order with item, payment and review totals and margins."""
-    return Lake(spark, root).fact_orders
+    return Lake.shared(spark, root).fact_orders
 
 
 def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per order line with its order's customer and date keys."""
-    return Lake(spark, root).fact_order_items
+    return Lake.shared(spark, root).fact_order_items
 
 
 def dim_customers(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Customer dimension with lifetime order statistics as of a date."""
-    return Lake(spark, root, as_of=as_of).dim_customers
+    return Lake.shared(spark, root, as_of).dim_customers
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension with English category and sales/review statistics."""
-    return Lake(spark, root).dim_products
+    return Lake.shared(spark, root).dim_products
 
 
 def dim_sellers(spark: SparkSession, root: str) -> DataFrame:
     """Seller dimension with state name and sales statistics."""
-    return Lake(spark, root).dim_sellers
+    return Lake.shared(spark, root).dim_sellers
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
     """The reporting calendar."""
-    return Lake(spark, root).dim_time
+    return Lake.shared(spark, root).dim_time
 
 
 def convert_currency(amount, rate: float = 0.20, precision: int = 2):
@@ -86,7 +86,7 @@ def convert_currency(amount, rate: float = 0.20, precision: int = 2):
 
 def order_value_converted(spark: SparkSession, root: str, rate: float = 0.20, precision: int = 2) -> DataFrame:
     """Order payment and total values converted at a fixed rate."""
-    f = Lake(spark, root).fact_orders
+    f = Lake.shared(spark, root).fact_orders
     return f.select(
         "order_id",
         convert_currency(F.col("payment_value"), rate, precision).alias("payment_value_converted"),

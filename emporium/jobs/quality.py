@@ -42,7 +42,7 @@ REQUIRED_COLUMNS = (
 
 def null_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rows where a declared required column is null."""
-    t = _tables(Lake(spark, root))
+    t = _tables(Lake.shared(spark, root))
     return _union([
         q.check_not_null(t[table], col).select(
             F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), q.row_key(q.TABLE_KEYS[table]).alias("row_key")
@@ -53,7 +53,7 @@ def null_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Business keys held by more than one landing row, with their counts."""
-    lake = Lake(spark, root)
+    lake = Lake.shared(spark, root)
     parts = []
     for feed in ("orders", "customers", "order_items", "payments", "products", "reviews", "sellers"):
         keys = FEEDS[feed].key
@@ -68,7 +68,7 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
     """Statuses and payment types outside their declared lists."""
-    lake = Lake(spark, root)
+    lake = Lake.shared(spark, root)
     checks = (
         ("silver_orders", lake.silver_orders, "order_status", q.STATUSES),
         ("silver_payments", lake.silver_payments, "payment_type", q.PAYMENT_TYPES),
@@ -84,7 +84,7 @@ def accepted_value_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def range_violations(spark: SparkSession, root: str) -> DataFrame:
     """Prices, review scores and order review averages outside inclusive bounds."""
-    lake = Lake(spark, root)
+    lake = Lake.shared(spark, root)
     checks = (
         ("silver_order_items", lake.silver_order_items, "price", 0, 100000),
         ("silver_reviews", lake.silver_reviews, "review_score", 1, 5),
@@ -101,7 +101,7 @@ def range_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Child rows whose foreign key has no real (non-stub) parent."""
-    t = _tables(Lake(spark, root))
+    t = _tables(Lake.shared(spark, root))
     rels = (
         ("silver_orders", "customer_id", "silver_customers", "customer_id"),
         ("silver_order_items", "order_id", "silver_orders", "order_id"),
@@ -120,7 +120,7 @@ def orphan_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows without a dimension row, null keys included."""
-    t = _tables(Lake(spark, root))
+    t = _tables(Lake.shared(spark, root))
     rels = (
         ("fact_orders", "customer_id", "dim_customers", "customer_id"),
         ("fact_order_items", "product_id", "dim_products", "product_id"),
@@ -135,7 +135,7 @@ def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_outliers(spark: SparkSession, root: str, sigma: float = 3.0) -> DataFrame:
     """Order lines whose price is more than sigma sample deviations from the mean."""
-    items = Lake(spark, root).silver_order_items
+    items = Lake.shared(spark, root).silver_order_items
     return q.check_outliers(items, "price", sigma).select(
         "order_id", "order_item_id", "price", F.col("_mean").alias("mean_price"), F.col("_sd").alias("stddev_price")
     )
@@ -147,7 +147,7 @@ def distribution_shift(
     """Compare the order payment distribution with an expected mean and deviation."""
     if expected_stddev <= 0:
         raise ValueError("expected_stddev must be positive")
-    f = Lake(spark, root).fact_orders
+    f = Lake.shared(spark, root).fact_orders
     v = F.col("payment_value").cast("double")
     one = f.agg(F.count(v).alias("non_null_count"), F.avg(v).alias("observed_mean"), F.stddev_samp(v).alias("observed_stddev"))
     shift = F.abs(F.col("observed_mean") - F.lit(expected_mean)) / F.lit(expected_stddev)
@@ -162,7 +162,7 @@ def freshness_anomaly(
     spark: SparkSession, root: str, as_of: str = DEFAULT_CHECK_TIME, max_hours: int = 48, start_hour: int = 6, end_hour: int = 23
 ) -> DataFrame:
     """Flag stale orders or an unusual share of recent night-time purchases."""
-    o = Lake(spark, root).silver_orders
+    o = Lake.shared(spark, root).silver_orders
     ts = F.col("order_purchase_timestamp")
     now = F.lit(as_of).cast("timestamp_ntz")
     recent = (ts >= now - F.expr("INTERVAL 7 DAYS")) & (ts <= now)
@@ -185,7 +185,7 @@ def freshness_anomaly(
 
 def shipping_before_order(spark: SparkSession, root: str) -> DataFrame:
     """Orders handed to the carrier or delivered before they were purchased."""
-    o = Lake(spark, root).silver_orders
+    o = Lake.shared(spark, root).silver_orders
     rules = (("carrier_before_purchase", "order_delivered_carrier_date"), ("delivered_before_purchase", "order_delivered_customer_date"))
     return _union([
         q.check_event_order(o, "order_purchase_timestamp", later).select(
@@ -197,7 +197,7 @@ def shipping_before_order(spark: SparkSession, root: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, root: str, as_of: str = DEFAULT_CHECK_TIME) -> DataFrame:
     """Age of each feed's newest landing file with warn and error levels."""
-    lake = Lake(spark, root)
+    lake = Lake.shared(spark, root)
     now = F.lit(as_of).cast("timestamp_ntz")
     parts = [
         lake.feed(feed).agg(F.max("file_modified").alias("latest_file_modified")).select(F.lit(feed).alias("feed"), "latest_file_modified")
@@ -211,7 +211,7 @@ def source_freshness(spark: SparkSession, root: str, as_of: str = DEFAULT_CHECK_
 
 def row_count_check(spark: SparkSession, root: str, minimum: int = 100) -> DataFrame:
     """Silver and gold tables holding fewer rows than a minimum."""
-    t = _tables(Lake(spark, root))
+    t = _tables(Lake.shared(spark, root))
     names = [n for n in (*Lake.SILVER, *Lake.GOLD) if n != "dim_time"]
     counts = _union([t[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in names])
     return counts.where(F.col("row_count") < minimum)
@@ -234,7 +234,7 @@ def quality_report(spark: SparkSession, root: str, rules: Sequence[q.Rule] = q.D
 
 def repair_duplicate_orders(spark: SparkSession, root: str) -> DataFrame:
     """Keep only the newest row of each order in an orders table with duplicates."""
-    raw = Lake(spark, root).feed("orders")
+    raw = Lake.shared(spark, root).feed("orders")
     typed = raw.select(
         blank_to_null("order_id").alias("order_id"),
         F.upper(F.trim("order_status")).alias("order_status"),
@@ -247,7 +247,7 @@ def repair_duplicate_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def repair_short_zips(spark: SparkSession, root: str) -> DataFrame:
     """Left-pad customer zips shorter than five characters with zeros."""
-    raw = Lake(spark, root).feed("customers").withColumn("customer_id", blank_to_null("customer_id")).where(F.col("customer_id").isNotNull())
+    raw = Lake.shared(spark, root).feed("customers").withColumn("customer_id", blank_to_null("customer_id")).where(F.col("customer_id").isNotNull())
     latest = latest_per_key(raw, ["customer_id"], NEWEST)
     z = blank_to_null("customer_zip_code_prefix")
     fixed = F.when(F.length(z) < 5, F.lpad(z, 5, "0")).otherwise(z)

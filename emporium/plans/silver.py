@@ -54,7 +54,19 @@ def order_keys(items: DataFrame) -> DataFrame:
 def silver_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Current orders, one per order id, plus stubs for lines' unknown orders."""
     keyed = orders.withColumn("order_id", blank_to_null("order_id")).where(F.col("order_id").isNotNull())
-    latest = latest_per_key(keyed, ["order_id"], NEWEST)
+    real = type_orders(latest_per_key(keyed, ["order_id"], NEWEST))
+    stubs = missing_parents(order_keys(items), real, "order_id").select(
+        "order_id",
+        F.lit("UNKNOWN").alias("customer_id"),
+        F.lit("UNAVAILABLE").alias("order_status"),
+        F.lit("PENDING").alias("delivery_performance"),
+    )
+    out = with_stubs(real, stubs)
+    return out.select(*SILVER_ORDERS_COLUMNS, *_lineage(real))
+
+
+def type_orders(latest: DataFrame) -> DataFrame:
+    """Type landing order fields: status, the five times and day counts."""
     real = latest.select(
         "order_id",
         blank_to_null("customer_id").alias("customer_id"),
@@ -62,7 +74,7 @@ def silver_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
         *[strict_timestamp(c).alias(c) for c in ORDER_TIMES],
         *_lineage(latest),
     )
-    real = real.withColumns(
+    return real.withColumns(
         {
             "order_purchase_date": F.to_date("order_purchase_timestamp"),
             "actual_delivery_days": F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_purchase_timestamp")),
@@ -72,14 +84,6 @@ def silver_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
             .otherwise("PENDING"),
         }
     )
-    stubs = missing_parents(order_keys(items), real, "order_id").select(
-        "order_id",
-        F.lit("UNKNOWN").alias("customer_id"),
-        F.lit("UNAVAILABLE").alias("order_status"),
-        F.lit("PENDING").alias("delivery_performance"),
-    )
-    out = with_stubs(real, stubs)
-    return out.select(*SILVER_ORDERS_COLUMNS, *_lineage(real))
 
 
 def clean_customer_fields(df: DataFrame) -> DataFrame:
