@@ -23,11 +23,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "emporium") -> SparkSession:
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "emporium", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session configured the way the library expects."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
-    for k, v in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
-                 "spark.driver.memory": "8g"}.items():
+    conf = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), "spark.driver.memory": "8g"}
+    if checkpoint_dir:
+        conf["spark.checkpoint.dir"] = checkpoint_dir
+    for k, v in conf.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -42,15 +46,13 @@ def work_root(spark: SparkSession) -> str:
     without it is an error, since a machine-local folder would be lost with
     its executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables and checkpoints")
-        path = tempfile.mkdtemp(prefix="emporium-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="emporium-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
