@@ -5,7 +5,7 @@ WITH keyed AS (
     FROM raw_customers WHERE NULLIF(trim(customer_id), '') IS NOT NULL
 ), latest AS (
     SELECT * FROM keyed
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY file_modified DESC, source_file DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY file_modified DESC, source_file DESC, customer_unique_id DESC NULLS LAST, customer_zip_code_prefix DESC NULLS LAST, customer_city DESC NULLS LAST, customer_state DESC NULLS LAST) = 1
 ), real_customers AS (
     SELECT
         customer_id,

@@ -6,7 +6,7 @@ WITH keyed AS (
     FROM raw_order_items
 ), latest AS (
     SELECT * FROM keyed WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY file_modified DESC, source_file DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY file_modified DESC, source_file DESC, product_id DESC NULLS LAST, seller_id DESC NULLS LAST, shipping_limit_date DESC NULLS LAST, price DESC NULLS LAST, freight_value DESC NULLS LAST) = 1
 ), typed AS (
     SELECT order_id, order_item_id,
         NULLIF(trim(product_id), '') AS product_id,

@@ -6,7 +6,7 @@ WITH keyed AS (
     WHERE NULLIF(trim(order_id), '') IS NOT NULL
 ), latest AS (
     SELECT * FROM keyed
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_modified DESC, source_file DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_modified DESC, source_file DESC, customer_id DESC NULLS LAST, order_status DESC NULLS LAST, order_purchase_timestamp DESC NULLS LAST, order_approved_at DESC NULLS LAST, order_delivered_carrier_date DESC NULLS LAST, order_delivered_customer_date DESC NULLS LAST, order_estimated_delivery_date DESC NULLS LAST) = 1
 ), typed AS (
     SELECT
         order_id,

@@ -6,7 +6,7 @@ WITH keyed AS (
     FROM raw_payments
 ), latest AS (
     SELECT * FROM keyed WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY file_modified DESC, source_file DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY file_modified DESC, source_file DESC, payment_type DESC NULLS LAST, payment_installments DESC NULLS LAST, payment_value DESC NULLS LAST) = 1
 ), typed AS (
     SELECT order_id, payment_sequential,
         lower(NULLIF(trim(payment_type), '')) AS payment_type,

@@ -5,7 +5,7 @@ WITH keyed AS (
     FROM raw_products WHERE NULLIF(trim(product_id), '') IS NOT NULL
 ), latest AS (
     SELECT * FROM keyed
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY file_modified DESC, source_file DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY file_modified DESC, source_file DESC, product_category_name DESC NULLS LAST, product_name_lenght DESC NULLS LAST, product_description_lenght DESC NULLS LAST, product_photos_qty DESC NULLS LAST, product_weight_g DESC NULLS LAST, product_length_cm DESC NULLS LAST, product_height_cm DESC NULLS LAST, product_width_cm DESC NULLS LAST, product_video_qty DESC NULLS LAST) = 1
 ), typed AS (
     SELECT product_id,
         lower(NULLIF(trim(product_category_name), '')) AS product_category_name,

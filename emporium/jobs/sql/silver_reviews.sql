@@ -4,7 +4,7 @@ WITH keyed AS (
     FROM raw_reviews WHERE NULLIF(trim(review_id), '') IS NOT NULL
 ), latest AS (
     SELECT * FROM keyed
-    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY file_modified DESC, source_file DESC, order_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY file_modified DESC, source_file DESC, order_id DESC, order_id DESC NULLS LAST, review_score DESC NULLS LAST, review_comment_title DESC NULLS LAST, review_comment_message DESC NULLS LAST, review_creation_date DESC NULLS LAST, review_answer_timestamp DESC NULLS LAST) = 1
 ), typed AS (
     SELECT review_id, order_id,
         CASE WHEN regexp_full_match(trim(review_score), '[0-9]+(\.0+)?') THEN CAST(regexp_extract(trim(review_score), '^([0-9]+)', 1) AS BIGINT) END AS review_score,

@@ -5,7 +5,7 @@ WITH keyed AS (
     FROM raw_sellers WHERE NULLIF(trim(seller_id), '') IS NOT NULL
 ), latest AS (
     SELECT * FROM keyed
-    QUALIFY row_number() OVER (PARTITION BY seller_id ORDER BY file_modified DESC, source_file DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY seller_id ORDER BY file_modified DESC, source_file DESC, seller_zip_code_prefix DESC NULLS LAST, seller_city DESC NULLS LAST, seller_state DESC NULLS LAST) = 1
 ), real_sellers AS (
     SELECT seller_id,
         lpad(trim(seller_zip_code_prefix), 5, '0') AS seller_zip_code_prefix,

@@ -47,11 +47,12 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     The method list collects distinct values only, so its size is bounded by
     the number of payment methods, not by the number of rows.
     """
+    types = F.array_sort(F.collect_set("payment_type"))
     return payments.groupBy("order_id").agg(
         F.sum("payment_value").alias("payment_value"),
         F.count(F.lit(1)).alias("payment_count"),
         F.max("payment_installments").alias("max_installments"),
-        F.array_join(F.array_sort(F.collect_set("payment_type")), ", ").alias("payment_type"),
+        F.when(F.size(types) > 0, F.array_join(types, ", ")).alias("payment_type"),
     )
 
 

@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -7,7 +8,8 @@ from emporium.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    return local_session(cores="*", shuffle_partitions=8, app="emporium-tests")
+    scratch = tempfile.mkdtemp(prefix="run-tests-", dir="/tmp")
+    return local_session(cores="*", shuffle_partitions=8, app="emporium-tests", checkpoint_dir=scratch)
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +25,8 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def sf0001(data_dir):
     return f"{data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def odd(data_dir):
+    return f"{data_dir}/odd"
