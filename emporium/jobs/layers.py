@@ -79,6 +79,13 @@ def dim_time(spark: SparkSession, root: str) -> DataFrame:
     return Lake.shared(spark, root).dim_time
 
 
+def payment_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Payment lines set aside by cleansing: no order id or no whole-number sequence."""
+    from emporium.plans.silver import quarantined_payments
+
+    return quarantined_payments(Lake.shared(spark, root).feed("payments"))
+
+
 def convert_currency(amount, rate: float = 0.20, precision: int = 2):
     """amount × rate rounded half up to ``precision`` decimals, exactly on decimals."""
     return F.round(amount.cast("decimal(28,2)") * F.lit(str(rate)).cast("decimal(18,6)"), precision).cast(f"decimal(28,{precision})")

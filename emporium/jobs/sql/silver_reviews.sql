@@ -10,7 +10,7 @@ WITH keyed AS (
         CASE WHEN regexp_full_match(trim(review_score), '[0-9]+(\.0+)?') THEN CAST(regexp_extract(trim(review_score), '^([0-9]+)', 1) AS BIGINT) END AS review_score,
         NULLIF(review_comment_title, '') AS review_comment_title,
         NULLIF(review_comment_message, '') AS review_comment_message,
-        coalesce(trim(review_comment_message) <> '', false) AS has_comment,
+        coalesce(regexp_matches(review_comment_message, '\S'), false) AS has_comment,
         CASE WHEN regexp_full_match(review_creation_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(review_creation_date, '%Y-%m-%d %H:%M:%S') END AS review_creation_date,
         CASE WHEN regexp_full_match(review_answer_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(review_answer_timestamp, '%Y-%m-%d %H:%M:%S') END AS review_answer_timestamp
     FROM latest

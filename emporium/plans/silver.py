@@ -250,7 +250,7 @@ def silver_reviews(reviews: DataFrame) -> DataFrame:
         sentiment(score).alias("review_sentiment"),
         F.nullif(F.col("review_comment_title"), F.lit("")).alias("review_comment_title"),
         F.nullif(message, F.lit("")).alias("review_comment_message"),
-        F.coalesce(F.trim(message) != "", F.lit(False)).alias("has_comment"),
+        F.coalesce(message.rlike(r"\S"), F.lit(False)).alias("has_comment"),
         created.alias("review_creation_date"),
         answered.alias("review_answer_timestamp"),
         F.timestamp_diff("HOUR", F.date_trunc("hour", created).cast("timestamp_ntz"), F.date_trunc("hour", answered).cast("timestamp_ntz")).alias("response_time_hours"),
