@@ -313,3 +313,10 @@ def model_registry(spark: SparkSession, root: str) -> DataFrame:
     _seller_run(spark, root, folder)
     _satisfaction_run(spark, root, folder)
     return spark.read.parquet(f"{folder}/ml_model_registry")
+
+
+def registry_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Models run, retained and dropped, with the registry rows newest first."""
+    from emporium.plans.model_reports import registry_summary as summarise
+
+    return summarise(model_registry(spark, root))

@@ -147,3 +147,20 @@ def test_stream_upsert_survives_restart_and_replaces_stubs(spark):
     landing.stream_orders_upsert(spark, folder, f"{work}/t", f"{work}/cp", max_files=1)
     final = {r["order_id"]: (r["is_inferred"], r["order_status"]) for r in landing.current_table(spark, f"{work}/t").collect()}
     assert final == {"o1": (0, "DELIVERED"), "o2": (1, "UNAVAILABLE")}
+
+
+def test_landing_csv_reader_keeps_each_files_columns(spark):
+    from emporium.sources.landing import discover_files, read_landing_csv
+
+    folder = f"{scratch()}/landing"
+    # made-up seller files: the second one lacks the state column
+    path = os.path.join(folder, "sellers")
+    os.makedirs(path)
+    with open(os.path.join(path, "sellers_a.csv"), "w") as fh:
+        fh.write('seller_id,seller_zip_code_prefix,seller_city,seller_state\n"s1","01234","a, b","SP"\n')
+    with open(os.path.join(path, "sellers_b.csv"), "w") as fh:
+        fh.write('seller_id,seller_zip_code_prefix,seller_city\n"s2","99999","c"\n')
+    assert discover_files(spark, folder, "sellers").count() == 2
+    rows = {r["seller_id"]: r for r in read_landing_csv(spark, folder, "sellers").collect()}
+    assert rows["s1"]["seller_city"] == "a, b" and rows["s1"]["seller_state"] == "SP"
+    assert rows["s2"]["seller_city"] == "c" and rows["s2"]["seller_state"] is None
