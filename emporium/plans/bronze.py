@@ -312,3 +312,18 @@ def landing_feeds(spark: SparkSession, root: str, names: Sequence[str] | None =
     from emporium.sources.feeds import read_feed
 
     return {name: read_feed(spark, root, name) for name in (names or FEEDS)}
+
+
+def payload_rows(bronze_rows: DataFrame, feed: str) -> DataFrame:
+    """Landing-shaped rows of one feed read back from bronze payloads.
+
+    Each payload is parsed with the feed's all-text schema, so a field the
+    record lacked comes back NULL and every value keeps its exact text; the
+    result has the landing columns plus ``source_file`` and
+    ``file_modified`` and can feed the silver builds directly.
+    """
+    schema = ", ".join(f"`{c}` string" for c in FEEDS[feed].columns)
+    parsed = bronze_rows.where(F.col("feed") == feed).select(
+        F.from_json("payload", schema).alias("_p"), "source_file", "file_modified"
+    )
+    return parsed.select(*[F.col(f"_p.{c}").alias(c) for c in FEEDS[feed].columns], "source_file", "file_modified")

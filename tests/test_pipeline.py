@@ -164,3 +164,36 @@ def test_landing_csv_reader_keeps_each_files_columns(spark):
     rows = {r["seller_id"]: r for r in read_landing_csv(spark, folder, "sellers").collect()}
     assert rows["s1"]["seller_city"] == "a, b" and rows["s1"]["seller_state"] == "SP"
     assert rows["s2"]["seller_city"] == "c" and rows["s2"]["seller_state"] is None
+
+
+def test_silver_from_bronze_payloads_equals_silver_from_landing(spark, sf0001):
+    from emporium.plans import silver
+
+    work = scratch()
+    feeds = bronze.landing_feeds(spark, sf0001, ["orders", "order_items"])
+    bronze.load_feeds(spark, feeds, f"{work}/b", f"{work}/l")
+    stored = spark.read.parquet(f"{work}/b")
+    from_bronze = silver.silver_orders(bronze.payload_rows(stored, "orders"), bronze.payload_rows(stored, "order_items"))
+    direct = silver.silver_orders(feeds["orders"], feeds["order_items"])
+    cols = list(silver.SILVER_ORDERS_COLUMNS)
+    assert from_bronze.select(*cols).exceptAll(direct.select(*cols)).count() == 0
+    assert direct.select(*cols).exceptAll(from_bronze.select(*cols)).count() == 0
+
+
+def test_snapshot_opens_closes_and_retires_versions(spark):
+    schema = ("customer_id string, customer_unique_id string, customer_zip_code_prefix string, customer_city string, "
+              "customer_state string, is_invalid_zip boolean, updated_at timestamp_ntz")
+    first = spark.createDataFrame([("a", "u", "01000", "X", "SP", False, T1), ("b", "v", "02000", "Y", "RJ", False, T1)], schema)
+    h1 = incremental.snapshot_customers(None, first, "2018-01-01 12:00:00")
+    # a changes address, b vanishes, c is new
+    second = spark.createDataFrame([("a", "u", "03000", "Z", "SP", False, T2), ("c", "w", "04000", "Q", "MG", False, T2)], schema)
+    h2 = incremental.snapshot_customers(h1, second, "2018-01-02 12:00:00")
+    rows = sorted((r["customer_id"], r["customer_zip_code_prefix"], r["valid_from"], r["valid_to"]) for r in h2.collect())
+    assert rows == [
+        ("a", "01000", T1, T2),
+        ("a", "03000", T2, None),
+        ("b", "02000", T1, dt.datetime(2018, 1, 2, 12)),
+        ("c", "04000", T2, None),
+    ]
+    again = incremental.snapshot_customers(h2, second, "2018-01-03 12:00:00")
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, h2.collect()), key=repr)
