@@ -50,16 +50,6 @@ def number(c: str | Column) -> Column:
     return F.trim(col_(c)).try_cast("double")
 
 
-def round_half_up(c: str | Column, scale: int = 2) -> Column:
-    """Round a value half away from zero, exactly on its decimal form.
-
-    Doubles are first turned into their shortest decimal text so that
-    1.005 rounds to 1.01, as a person reading the number would expect.
-    """
-    c = col_(c)
-    return F.round(c.cast("string").try_cast("decimal(38,10)"), scale).cast("double")
-
-
 def safe_ratio(num: str | Column, den: str | Column, default: float = 0.0) -> Column:
     """num / den as a double, ``default`` when the divisor is 0 or NULL."""
     num, den = col_(num), col_(den)

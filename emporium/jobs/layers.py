@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import round_half_up
-from emporium.plans import gold
 from emporium.plans.lake import DEFAULT_AS_OF, Lake
 from emporium.plans.silver import SILVER_ORDERS_COLUMNS, SILVER_PRODUCTS_COLUMNS
 
@@ -100,5 +98,3 @@ def order_value_converted(spark: SparkSession, root: str, rate: float = 0.20, pr
         convert_currency(F.col("total_value"), rate, precision).alias("total_value_converted"),
     )
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession", "Lake", "gold", "round_half_up"}]

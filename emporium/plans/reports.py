@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import month_start, round_half_up
+from emporium.functions.columns import month_start
 
 MONEY = "decimal(38,2)"
 

@@ -17,7 +17,6 @@ from emporium.functions.columns import (
     blank_to_null,
     money,
     number,
-    round_half_up,
     strict_timestamp,
     surrogate_key,
     title_words,
