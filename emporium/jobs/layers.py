@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.plans.lake import DEFAULT_AS_OF, Lake
+from emporium.plans.refresh import CLUSTER_BY, write_table
+from emporium.session import run_folder
 from emporium.plans.silver import SILVER_ORDERS_COLUMNS, SILVER_PRODUCTS_COLUMNS
 
 SILVER_COLUMNS = {
@@ -29,9 +31,19 @@ SILVER_COLUMNS = {
 }
 
 
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder under the work root and read it back.
+
+    Fact tables are clustered by purchase date on the way.
+    """
+    path = f"{run_folder(spark, 'tables')}/{name}"
+    write_table(df, path, CLUSTER_BY.get(name))
+    return spark.read.parquet(path)
+
+
 def _silver(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return getattr(Lake.shared(spark, root), name).select(*SILVER_COLUMNS[name])
+        return stored(spark, getattr(Lake.shared(spark, root), name), name).select(*SILVER_COLUMNS[name])
 
     job.__name__ = name
     job.__doc__ = f"The cleansed {name.removeprefix('silver_').replace('_', ' ')} table."
@@ -49,27 +61,27 @@ silver_sellers = _silver("silver_sellers")
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
     """One row per order with item, payment and review totals and margins."""
-    return Lake.shared(spark, root).fact_orders
+    return stored(spark, Lake.shared(spark, root).fact_orders, "fact_orders")
 
 
 def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per order line with its order's customer and date keys."""
-    return Lake.shared(spark, root).fact_order_items
+    return stored(spark, Lake.shared(spark, root).fact_order_items, "fact_order_items")
 
 
 def dim_customers(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Customer dimension with lifetime order statistics as of a date."""
-    return Lake.shared(spark, root, as_of).dim_customers
+    return stored(spark, Lake.shared(spark, root, as_of).dim_customers, "dim_customers")
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension with English category and sales/review statistics."""
-    return Lake.shared(spark, root).dim_products
+    return stored(spark, Lake.shared(spark, root).dim_products, "dim_products")
 
 
 def dim_sellers(spark: SparkSession, root: str) -> DataFrame:
     """Seller dimension with state name and sales statistics."""
-    return Lake.shared(spark, root).dim_sellers
+    return stored(spark, Lake.shared(spark, root).dim_sellers, "dim_sellers")
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:

@@ -324,6 +324,6 @@ def payload_rows(bronze_rows: DataFrame, feed: str) -> DataFrame:
     """
     schema = ", ".join(f"`{c}` string" for c in FEEDS[feed].columns)
     parsed = bronze_rows.where(F.col("feed") == feed).select(
-        F.from_json("payload", schema).alias("_p"), "source_file", "file_modified"
+        F.from_json("payload", schema).alias("_p"), "source_file", "file_modified", "checksum", "loaded_at"
     )
-    return parsed.select(*[F.col(f"_p.{c}").alias(c) for c in FEEDS[feed].columns], "source_file", "file_modified")
+    return parsed.select(*[F.col(f"_p.{c}").alias(c) for c in FEEDS[feed].columns], "source_file", "file_modified", "checksum", "loaded_at")

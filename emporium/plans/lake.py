@@ -40,13 +40,14 @@ class Lake:
         as_of: str = DEFAULT_AS_OF,
         warehouse: str | None = None,
         stored: tuple[str, ...] = (),
+        feeds: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.warehouse = warehouse
         self.stored = set(stored)
-        self._feeds: dict[str, DataFrame] = {}
+        self._feeds: dict[str, DataFrame] = dict(feeds or {})
         self._tables: dict[str, DataFrame] = {}
         self._kept: list[DataFrame] = []
 

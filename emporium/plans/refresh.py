@@ -44,11 +44,18 @@ def quality_summary(spark: SparkSession, tables: dict[str, DataFrame], rules: tu
     return out.crossJoin(passed).withColumn("pass_rate", F.round("_rate", 1).cast("double")).drop("_rate")
 
 
-def materialize(spark: SparkSession, root: str, warehouse: str, as_of: str = DEFAULT_AS_OF) -> Lake:
-    """Write silver from the landing tables, then gold from stored silver."""
+def materialize(
+    spark: SparkSession, root: str, warehouse: str, as_of: str = DEFAULT_AS_OF, feeds: dict[str, DataFrame] | None = None
+) -> Lake:
+    """Write silver from the landing rows, then gold from stored silver.
+
+    ``feeds`` replaces the landing tables as silver's input, for instance
+    with rows parsed back from bronze so silver keeps bronze's checksum and
+    load time.
+    """
     # Parents first, so the stub-adding builds read stored parents.
     first = ("silver_orders", "silver_order_items", "silver_payments", "silver_reviews")
-    raw = Lake(spark, root, as_of=as_of)
+    raw = Lake(spark, root, as_of=as_of, feeds=feeds)
     for name in first:
         write_table(getattr(raw, name), f"{warehouse}/{name}")
     parents = Lake.from_warehouse(spark, root, warehouse, as_of=as_of, stored=first)
@@ -65,7 +72,9 @@ def refresh(spark: SparkSession, root: str, warehouse: str, rules: tuple[Rule, .
     """Run the whole pipeline into ``warehouse``; return each table's row count."""
     feeds = bronze.landing_feeds(spark, root)
     bronze.load_feeds(spark, feeds, f"{warehouse}/bronze", f"{warehouse}/_file_lineage", f"{warehouse}/_schema_drift_log")
-    stored = materialize(spark, root, warehouse, as_of)
+    loaded = spark.read.schema(bronze.BRONZE_SCHEMA).parquet(f"{warehouse}/bronze")
+    from_bronze = {name: bronze.payload_rows(loaded, name) for name in feeds}
+    stored = materialize(spark, root, warehouse, as_of, from_bronze)
     tables = {n: getattr(stored, n) for n in (*Lake.SILVER, *Lake.GOLD)}
     report = quality_summary(spark, tables, rules, f"{warehouse}/quality")
     write_table(report, f"{warehouse}/quality_report")
