@@ -165,7 +165,7 @@ def seller_features(sellers: DataFrame, lines: DataFrame, facts: DataFrame) -> D
         "order_id",
         "avg_review_score",
         F.coalesce(F.col("actual_delivery_days") - F.col("estimated_delivery_days"), F.lit(0)).alias("_delay"),
-        F.col("order_status").isin("CANCELED", "UNAVAILABLE").cast("int").alias("_cancel"),
+        F.coalesce(F.col("order_status").isin("CANCELED", "UNAVAILABLE"), F.lit(False)).cast("int").alias("_cancel"),
     )
     per = (
         lines.where(F.col("seller_id").isNotNull())
