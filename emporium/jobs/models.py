@@ -57,8 +57,8 @@ def _clv_run(spark: SparkSession, root: str, k: int = 4):
     feats = customer_rfm_features(spark, root)
     z = fe.standardize(feats, fe.RFM_FEATURES, "customer_key")
     at = _now()
-    table, s, n = mo.clv_segments(feats, z, k)
     folder = run_folder(spark, "clv")
+    table, s, n = mo.clv_segments(feats, z, k, model_path=f"{folder}/models/{mo.version_stamp(at)}")
     stored = _write(spark, _stamp(table, at), folder, "customer_clv")
     version = spark.createDataFrame(
         [(mo.version_stamp(at), int(k), float(s), int(n), list(fe.RFM_FEATURES), at)],

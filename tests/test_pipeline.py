@@ -197,3 +197,12 @@ def test_snapshot_opens_closes_and_retires_versions(spark):
     ]
     again = incremental.snapshot_customers(h2, second, "2018-01-03 12:00:00")
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, h2.collect()), key=repr)
+
+
+def test_incremental_filter_keeps_strictly_newer_rows(spark):
+    src = spark.createDataFrame([(1, T1), (2, T2), (3, T3)], "k int, ts timestamp_ntz")
+    target = spark.createDataFrame([(9, T2)], "k int, ts timestamp_ntz")
+    assert sorted(r.k for r in incremental.incremental_filter(src, target, "ts").collect()) == [3]
+    empty = target.where("k < 0")
+    assert incremental.incremental_filter(src, empty, "ts").count() == 3
+    assert incremental.incremental_filter(src, None, "ts").count() == 3
