@@ -206,3 +206,17 @@ def test_incremental_filter_keeps_strictly_newer_rows(spark):
     empty = target.where("k < 0")
     assert incremental.incremental_filter(src, empty, "ts").count() == 3
     assert incremental.incremental_filter(src, None, "ts").count() == 3
+
+
+def test_refresh_twice_over_the_same_files_changes_nothing(spark, sf0001):
+    from emporium.plans.refresh import refresh
+
+    warehouse = scratch()
+    first = {r["table_name"]: r["row_count"] for r in refresh(spark, sf0001, warehouse).collect()}
+    second = {r["table_name"]: r["row_count"] for r in refresh(spark, sf0001, warehouse).collect()}
+    assert first == second
+    landing_rows = sum(df.count() for df in bronze.landing_feeds(spark, sf0001).values())
+    assert first["bronze"] == landing_rows
+    silver_orders = spark.read.parquet(f"{warehouse}/silver_orders")
+    assert {"source_file", "file_modified", "checksum", "loaded_at"} <= set(silver_orders.columns)
+    assert silver_orders.where("is_inferred = 0 AND checksum IS NULL").count() == 0
