@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.operators.keys import with_scalars
 from emporium.plans import features as fe
 from emporium.plans import models as mo
 from emporium.plans.lake import DEFAULT_AS_OF, Lake
@@ -131,7 +132,7 @@ def clv_threshold_sweep(spark: SparkSession, root: str, step: int = 50, top: int
 
     # 101 rows: one per threshold.
     down = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    j = spine.join(agg, "_b", "left").crossJoin(total)
+    j = with_scalars(spine.join(agg, "_b", "left"), total)
     return j.select(
         (F.col("_b") * step).alias("threshold"),
         F.coalesce(F.sum("_n").over(down), F.lit(0)).cast("bigint").alias("customers_above"),

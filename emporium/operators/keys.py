@@ -68,3 +68,12 @@ def union_all(parts: Sequence[DataFrame], allow_missing: bool = False) -> DataFr
         ]
         parts = paired
     return parts[0]
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate (totals, means, marks) to every row.
+
+    ``one_row`` must be a global aggregate, which has exactly one row, so
+    this is a broadcast of that single row rather than a pairing of rows.
+    """
+    return df.crossJoin(F.broadcast(one_row))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.operators.keys import with_scalars
 from emporium.operators.ranking import cumulative_by_key
 
 MONEY = "decimal(38,2)"
@@ -29,7 +30,7 @@ def _pareto(facts: DataFrame, customers: DataFrame) -> DataFrame:
     rev = customer_revenue(facts, customers)
     table = _share_table(rev).select("revenue", "amount_through")
     total = rev.agg(F.sum("revenue").alias("_total"))
-    return rev.join(table, "revenue", "left").crossJoin(F.broadcast(total))
+    return with_scalars(rev.join(table, "revenue", "left"), total)
 
 
 def customer_pareto(facts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def top_share(facts: DataFrame, customers: DataFrame, fraction: float = 0.2) ->
     totals = totals.withColumn("top_n", n)
     table = _share_table(rev)
     # The cut value: the distinct revenue whose range of positions holds the n-th customer.
-    cut = table.crossJoin(F.broadcast(totals)).where(
+    cut = with_scalars(table, totals).where(
         (F.col("customers_before") < F.col("top_n")) & (F.col("customers_through") >= F.col("top_n"))
     ).select(F.col("customers_through").alias("top_customers"), F.col("amount_through").alias("top_revenue"))
     # Both sides hold at most one row.
@@ -118,7 +119,7 @@ def top_state_concentration(facts: DataFrame, customers: DataFrame, n: int = 5)
         F.count(F.lit(1)).alias("top_states"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("top_revenue")
     )
     total = facts.agg(F.sum("payment_value").cast("double").alias("_all"))
-    return top.crossJoin(total).select(
+    return with_scalars(top, total).select(
         "top_states", "top_revenue",
         F.when(F.col("_all") != 0, F.col("top_revenue").cast("double") / F.col("_all")).otherwise(F.lit(0.0)).alias("concentration"),
     )

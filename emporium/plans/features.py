@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.operators.keys import with_scalars
 from emporium.plans.lake import DEFAULT_AS_OF
 
 RFM_FEATURES = ("recency_days", "frequency", "monetary", "avg_order_value", "lifespan_days", "purchase_regularity")
@@ -85,7 +86,7 @@ def standardize(df: DataFrame, features: Sequence[str], key: str, prefix: str =
     """
     filled = df.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
     stats = filled.agg(*[F.avg(c).alias(f"_m_{c}") for c in features], *[F.stddev_pop(c).alias(f"_s_{c}") for c in features])
-    j = filled.crossJoin(F.broadcast(stats))
+    j = with_scalars(filled, stats)
     return j.select(
         key,
         *[

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.operators.keys import with_scalars
 from emporium.functions.columns import format_brl, month_start, safe_ratio
 
 
@@ -77,7 +78,7 @@ def customer_kpis(facts: DataFrame, customers: DataFrame) -> DataFrame:
         F.count_if(F.col("avg_review_score") >= 4.5).alias("_five"),
         F.count(F.lit(1)).alias("_orders"),
     )
-    return g.crossJoin(F.broadcast(base)).select(
+    return with_scalars(g, base).select(
         "order_month", "active_customers", "total_customer_base", "average_review_score",
         safe_ratio("_five", "_orders").alias("five_star_share"),
     )

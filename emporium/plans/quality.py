@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.operators.keys import with_scalars
+
 # Business key of each silver and gold table, in key order.
 TABLE_KEYS: dict[str, tuple[str, ...]] = {
     "silver_orders": ("order_id",),
@@ -102,7 +104,7 @@ def check_outliers(df: DataFrame, column: str, sigma: float = 3.0) -> DataFrame:
     The mean and deviation are one aggregate row joined back by broadcast.
     """
     stats = df.agg(F.avg(column).cast("double").alias("_mean"), F.stddev_samp(column).cast("double").alias("_sd"))
-    joined = df.where(F.col(column).isNotNull()).crossJoin(F.broadcast(stats))
+    joined = with_scalars(df.where(F.col(column).isNotNull()), stats)
     dev = F.abs(F.col(column).cast("double") - F.col("_mean"))
     return joined.where(F.col("_sd").isNotNull() & (F.col("_sd") > 0) & (dev > F.lit(sigma) * F.col("_sd")))
 

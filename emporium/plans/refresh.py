@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators.keys import union_all
+from emporium.operators.keys import union_all, with_scalars
 
 from emporium.plans import bronze
 from emporium.plans.lake import DEFAULT_AS_OF, Lake
@@ -41,7 +41,7 @@ def quality_summary(spark: SparkSession, tables: dict[str, DataFrame], rules: tu
     out = meta.join(counts, "rule_id", "left").withColumn("failing_rows", F.coalesce("failing_rows", F.lit(0).cast("bigint")))
     out = out.withColumn("status", F.when(F.col("failing_rows") == 0, "pass").otherwise("warn"))
     passed = out.agg((F.count_if(F.col("status") == "pass") * 100.0 / F.count(F.lit(1))).alias("_rate"))
-    return out.crossJoin(passed).withColumn("pass_rate", F.round("_rate", 1).cast("double")).drop("_rate")
+    return with_scalars(out, passed).withColumn("pass_rate", F.round("_rate", 1).cast("double")).drop("_rate")
 
 
 def materialize(

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.operators.keys import with_scalars
 from emporium.functions.columns import month_start
 
 MONEY = "decimal(38,2)"
@@ -64,7 +65,7 @@ def headline_kpis(filtered: DataFrame, facts: DataFrame, revenue_column: str = "
         F.max("order_purchase_date").alias("last_date"),
     )
     total = facts.agg(F.count(F.lit(1)).alias("_all"))
-    return one.crossJoin(total).select(
+    return with_scalars(one, total).select(
         "revenue", "orders",
         F.when(F.col("_all") > 0, F.col("orders") / F.col("_all")).otherwise(F.lit(0.0)).alias("order_share"),
         "customers", "avg_review", "first_date", "last_date",
