@@ -19,9 +19,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.operators.keys import union_all
-
-from emporium.operators.keys import payload_json, sha256_hex
+from emporium.operators.keys import payload_json, sha256_hex, union_all
+from emporium.session import work_root
 from emporium.sources.feeds import FEEDS
 
 BRONZE_SCHEMA = "feed string, source_file string, file_modified timestamp_ntz, payload string, checksum string, loaded_at timestamp_ntz"
@@ -94,11 +93,10 @@ def load_feeds(
 ) -> DataFrame:
     """Append every landing file not yet complete in bronze; record lineage.
 
-    ``feeds`` maps a feed name to its landing rows. Returns the lineage rows
-    of this run. Files whose rows cannot be wrapped (for example a record
-    that fails to serialise) are reported ``FAILED`` and do not stop the
-    others, because each file is judged by comparing what reached bronze
-    with what the listing promised.
+    ``feeds`` maps a feed name to its landing rows. Returns the lineage
+    rows. A file that cannot be read or wrapped is reported ``FAILED`` with
+    its error and does not stop the others (see :func:`_append_files`);
+    each file's status compares what reached bronze with the listing.
     """
     started = spark.range(1).select(now_ntz().alias("t")).first()["t"]
     bronze = _read_or_empty(spark, bronze_path, BRONZE_SCHEMA)
@@ -106,22 +104,49 @@ def load_feeds(
     todo = pending_files(listing, bronze)
     # Partially present files are reloaded whole from scratch; since every
     # append commits atomically, a partial file can only come from outside.
+    # The pending list (one row per file) is checkpointed so that it is not
+    # re-derived from bronze after the append has changed it.
+    work_root(spark)
+    todo = todo.checkpoint(eager=True)
     todo_keys = todo.select("feed", "source_file")
     new_rows = _union(
         [envelope(df, name, F.lit(str(started)).cast("timestamp_ntz")).join(todo_keys.where(F.col("feed") == name).drop("feed"), "source_file", "left_semi") for name, df in feeds.items()]
     ).select("feed", "source_file", "file_modified", "payload", "checksum", "loaded_at")
-    new_rows.write.mode("append").partitionBy("feed").parquet(bronze_path)
+    errors = _append_files(new_rows, todo_keys, bronze_path)
     if drift_path is not None:
         drift = schema_drift(feeds)
         drift.write.mode("overwrite").parquet(drift_path)
     ended = spark.range(1).select(now_ntz().alias("t")).first()["t"]
     after = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
-    lineage = file_lineage(listing.join(todo_keys, ["feed", "source_file"], "left_semi"), after, started, ended)
+    lineage = file_lineage(listing.join(todo_keys, ["feed", "source_file"], "left_semi"), after, started, ended, errors)
     lineage.write.mode("append").parquet(lineage_path)
     return spark.read.schema(LINEAGE_SCHEMA).parquet(lineage_path)
 
 
-def file_lineage(listing: DataFrame, bronze: DataFrame, started, ended) -> DataFrame:
+def _append_files(rows: DataFrame, files: DataFrame, bronze_path: str) -> dict[tuple[str, str], str]:
+    """Append the rows of pending files; a failing file does not stop the others.
+
+    All files go in one write job first. If that job fails, nothing of it
+    was committed, and the files are appended one job each; a file whose
+    own job fails is left out and its error returned. The retry list holds
+    one row per pending file.
+    """
+    try:
+        rows.write.mode("append").partitionBy("feed").parquet(bronze_path)
+        return {}
+    except Exception:
+        pass
+    errors = {}
+    for f in files.collect():
+        one = rows.where((F.col("feed") == f["feed"]) & (F.col("source_file") == f["source_file"]))
+        try:
+            one.write.mode("append").partitionBy("feed").parquet(bronze_path)
+        except Exception as err:
+            errors[(f["feed"], f["source_file"])] = str(err).splitlines()[0][:500]
+    return errors
+
+
+def file_lineage(listing: DataFrame, bronze: DataFrame, started, ended, errors: dict | None = None) -> DataFrame:
     """One audit row per file attempt: rows in bronze, status and times."""
     have = bronze_file_counts(bronze)
     j = listing.join(have, ["feed", "source_file"], "left").withColumn(
@@ -132,9 +157,12 @@ def file_lineage(listing: DataFrame, bronze: DataFrame, started, ended) -> DataF
         .when(F.col("rows_loaded") > 0, "PARTIAL")
         .otherwise("FAILED")
     )
+    reported = F.lit(None).cast("string")
+    for (feed, source), message in (errors or {}).items():
+        reported = F.when((F.col("feed") == feed) & (F.col("source_file") == source), F.lit(message)).otherwise(reported)
     error = (
         F.when(status == "SUCCESS", F.lit(None).cast("string"))
-        .otherwise(F.format_string("loaded %d of %d rows", F.col("rows_loaded"), F.col("rows_in_file")))
+        .otherwise(F.coalesce(reported, F.format_string("loaded %d of %d rows", F.col("rows_loaded"), F.col("rows_in_file"))))
     )
     return j.select(
         F.substring(F.sha2(F.concat_ws("|", "feed", "source_file", F.lit(str(started))), 256), 1, 16).alias("lineage_id"),

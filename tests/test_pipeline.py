@@ -220,3 +220,17 @@ def test_refresh_twice_over_the_same_files_changes_nothing(spark, sf0001):
     silver_orders = spark.read.parquet(f"{warehouse}/silver_orders")
     assert {"source_file", "file_modified", "checksum", "loaded_at"} <= set(silver_orders.columns)
     assert silver_orders.where("is_inferred = 0 AND checksum IS NULL").count() == 0
+
+
+def test_a_failing_file_does_not_stop_the_others(spark):
+    work = scratch()
+    rows = [("s1", "1", "a", "SP", "f_good", T1), ("s2", "2", "b", "RJ", "f_bad", T2), ("s3", "3", "c", "MG", "f_late", T3)]
+    df = sellers_rows(spark, rows)
+    # made-up failure: reading the bad file's city raises, as a corrupt file would
+    broken = df.withColumn(
+        "seller_city", F.when(F.col("source_file") == "f_bad", F.raise_error(F.lit("corrupt file"))).otherwise(F.col("seller_city"))
+    )
+    lineage = {r["source_file"]: r for r in bronze.load_feeds(spark, {"sellers": broken}, f"{work}/b", f"{work}/l").collect()}
+    assert lineage["f_good"]["ingestion_status"] == "SUCCESS" and lineage["f_late"]["ingestion_status"] == "SUCCESS"
+    assert lineage["f_bad"]["ingestion_status"] == "FAILED" and "corrupt file" in lineage["f_bad"]["error_message"]
+    assert sorted(r["source_file"] for r in spark.read.parquet(f"{work}/b").collect()) == ["f_good", "f_late"]
