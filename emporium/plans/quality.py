@@ -137,8 +137,8 @@ def _uq(table: str, *cols: str) -> Rule:
     return Rule(f"unique_{table}_{'_'.join(cols)}", "unique", table, tuple(cols))
 
 
-def _rel(table: str, col: str, parent: str, field_: str, real_only: bool = False) -> Rule:
-    return Rule(f"relationship_{table}_{col}", "relationship", table, (col,), {"parent": parent, "field": field_, "real_only": real_only})
+def _rel(table: str, col: str, parent: str, field_: str) -> Rule:
+    return Rule(f"relationship_{table}_{col}", "relationship", table, (col,), {"parent": parent, "field": field_})
 
 
 # The rules declared for the silver and gold tables, every one at warn severity.
@@ -215,7 +215,8 @@ def failing_rows(rule: Rule, tables: dict[str, DataFrame]) -> DataFrame:
         )
     elif rule.kind == "relationship":
         parent = tables[rule.args["parent"]]
-        pw = F.col("is_inferred") == 0 if rule.args.get("real_only") else None
+        # A stub parent row does not satisfy a relationship: only real rows count.
+        pw = F.col("is_inferred") == 0 if "is_inferred" in parent.columns else None
         bad = check_relationship(df, col, parent, rule.args["field"], parent_where=pw).select(
             row_key(keys).alias("row_key"), F.col(col).cast("string").alias("detail")
         )
