@@ -7,13 +7,17 @@ stored tables written by a refresh also carry lineage columns.
 
 from __future__ import annotations
 
+import hashlib
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.plans import bronze
 from emporium.plans.lake import DEFAULT_AS_OF, Lake
 from emporium.plans.refresh import CLUSTER_BY, write_table
-from emporium.session import run_folder
 from emporium.plans.silver import SILVER_ORDERS_COLUMNS, SILVER_PRODUCTS_COLUMNS
+from emporium.session import run_folder, work_root
 
 SILVER_COLUMNS = {
     "silver_orders": SILVER_ORDERS_COLUMNS,
@@ -41,12 +45,45 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Landing feeds each silver table is built from.
+SILVER_INPUTS = {
+    "silver_orders": ("orders", "order_items"),
+    "silver_customers": ("customers", "orders", "order_items"),
+    "silver_order_items": ("order_items",),
+    "silver_payments": ("payments",),
+    "silver_products": ("products", "order_items"),
+    "silver_reviews": ("reviews",),
+    "silver_sellers": ("sellers", "order_items"),
+}
+
+_bronze_lock = threading.Lock()
+
+
+def session_bronze(spark: SparkSession, root: str, feeds: tuple[str, ...]) -> DataFrame:
+    """Bronze for this session and landing folder, each file loaded once.
+
+    Loads are idempotent, so a later job asking for a feed already loaded
+    finds nothing pending and reads what is there.
+    """
+    tag = hashlib.md5(root.encode("utf-8")).hexdigest()[:10]
+    folder = f"{work_root(spark)}/bronze-{spark.sparkContext.applicationId}-{tag}"
+    with _bronze_lock:
+        bronze.load_feeds(spark, bronze.landing_feeds(spark, root, feeds), f"{folder}/bronze", f"{folder}/lineage")
+    return spark.read.schema(bronze.BRONZE_SCHEMA).parquet(f"{folder}/bronze")
+
+
 def _silver(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return stored(spark, getattr(Lake.shared(spark, root), name), name).select(*SILVER_COLUMNS[name])
+        feeds = SILVER_INPUTS[name]
+        loaded = session_bronze(spark, root, feeds)
+        lake = Lake(spark, root, feeds={f: bronze.payload_rows(loaded, f) for f in feeds})
+        return stored(spark, getattr(lake, name), name).select(*SILVER_COLUMNS[name])
 
     job.__name__ = name
-    job.__doc__ = f"The cleansed {name.removeprefix('silver_').replace('_', ' ')} table."
+    job.__doc__ = (
+        f"The cleansed {name.removeprefix('silver_').replace('_', ' ')} table, built from the bronze records of its feeds "
+        "and written with their file, checksum and load time."
+    )
     return job
 
 

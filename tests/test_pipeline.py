@@ -234,3 +234,14 @@ def test_a_failing_file_does_not_stop_the_others(spark):
     assert lineage["f_good"]["ingestion_status"] == "SUCCESS" and lineage["f_late"]["ingestion_status"] == "SUCCESS"
     assert lineage["f_bad"]["ingestion_status"] == "FAILED" and "corrupt file" in lineage["f_bad"]["error_message"]
     assert sorted(r["source_file"] for r in spark.read.parquet(f"{work}/b").collect()) == ["f_good", "f_late"]
+
+
+def test_silver_job_keeps_bronze_lineage(spark, sf0001):
+    from emporium.jobs import layers
+
+    out = layers.silver_payments(spark, sf0001)
+    written = spark.read.parquet(out.inputFiles()[0].rsplit("/", 1)[0])
+    assert {"source_file", "file_modified", "checksum", "loaded_at"} <= set(written.columns)
+    assert written.where("checksum IS NULL OR loaded_at IS NULL").count() == 0
+    again = layers.silver_payments(spark, sf0001)
+    assert again.count() == out.count()
