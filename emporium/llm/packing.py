@@ -9,21 +9,28 @@ at most its last sequences, whatever the number of blocks.
 
 from __future__ import annotations
 
+import re
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.common import stored, texts
+from emporium.llm.token_counts import as_bytes, byte_names
 
 #: Pieces that are packed together.
 BLOCK = 10_000
 #: Words whose ids a worker remembers at a time.
 KEPT = 300_000
+#: How the vocabulary splits a word. Only used on letters up to U+024F, on which all versions of Unicode agree.
+_PIECES = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_BEYOND = re.compile("[^\0-\u012f\u0131-\u024f]")
 #: White space to Python, but not to the tokenizer.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -36,12 +43,21 @@ class WordEncoder:
 
         self._tok = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tok.get_added_tokens_decoder().values()]
+        self._names = byte_names()
         self._words: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
 
     def _word(self, word: str) -> bytes:
-        tok = self._tok
-        pieces = tok.pre_tokenizer.pre_tokenize_str(tok.normalizer.normalize_str(word))
-        return np.array([t.id for piece, _ in pieces for t in tok.model.tokenize(piece)], "<u4").tobytes()
+        if _BEYOND.search(word):
+            split = self._tok.pre_tokenizer.pre_tokenize_str(self._tok.normalizer.normalize_str(word))
+            return b"".join(self._piece(piece) for piece, _ in split)
+        word = word.lower()
+        return b"".join(self._piece(as_bytes(piece).translate(self._names)) for piece in ([word] if word.isalpha() else _PIECES.findall(word)))
+
+    def _piece(self, piece: str) -> bytes:
+        if piece not in self._pieces:
+            self._pieces[piece] = array("I", [t.id for t in self._tok.model.tokenize(piece)]).tobytes()
+        return self._pieces[piece]
 
     def encode(self, text: str) -> bytes:
         """The ids, without added special tokens, as little-endian unsigned 32-bit numbers."""
@@ -50,6 +66,7 @@ class WordEncoder:
         words, known = text.split(), self._words
         if len(known) > KEPT:
             known.clear()
+            self._pieces.clear()
         for word in set(words).difference(known):
             known[word] = self._word(word)
         return b"".join(map(known.__getitem__, words))

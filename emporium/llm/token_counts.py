@@ -30,14 +30,14 @@ _PIECES = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 _BEYOND = re.compile(r"[^\0-\u024f]")
 
 
-def _byte_names() -> dict[int, str]:
+def byte_names() -> dict[int, str]:
     """The character by which a byte-level vocabulary writes each byte: itself if printable, else the next free one from U+0100."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
-def _as_bytes(text: str) -> str:
+def as_bytes(text: str) -> str:
     """The UTF-8 form of a text, one character per byte."""
     return text.encode().decode("latin-1")
 
@@ -66,7 +66,7 @@ class PrefixCounter:
         self._tokenize = tok.model.tokenize
         special = [t.content for t in tok.get_added_tokens_decoder().values() if t.special]
         self._special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
-        self._names = _byte_names()
+        self._names = byte_names()
         back = {ord(name): chr(b) for b, name in self._names.items()}
         self._vocab = {t.translate(back) for t in tok.get_vocab(with_added_tokens=False)}
         self._longest = max(map(len, self._vocab))
@@ -109,22 +109,22 @@ class PrefixCounter:
         return known[piece]
 
     def _total(self, text: str) -> int:
-        return sum(len(self._tokenize(_as_bytes(piece).translate(self._names))) for piece in self._split(text))
+        return sum(len(self._tokenize(as_bytes(piece).translate(self._names))) for piece in self._split(text))
 
     def table(self, text: str) -> list[int]:
         """Counts at each prefix of a text without special tokens, the empty one first."""
         table, done, before = [0], 0, None
         for piece in self._split(text):
-            start, as_bytes, at = len(table), _as_bytes(piece), 0
+            start, coded, at = len(table), as_bytes(piece), 0
             for ch in piece:
                 at += len(ch.encode())
-                table.append(done + self._prefix(as_bytes[:at])[0])
+                table.append(done + self._prefix(coded[:at])[0])
             if len(piece) == 3 and piece[0] == "'" and piece[1:].isalpha():
                 table[start + 1] = done + 2  # cut short, a contraction is an apostrophe and a letter
             if before and piece[0].isspace():  # up to here, white space is a single piece
-                table[start] = before[0] + self._prefix(_as_bytes(before[1] + piece[0]))[0]
+                table[start] = before[0] + self._prefix(as_bytes(before[1] + piece[0]))[0]
             before = (done, piece) if piece.isspace() else None
-            done += self._prefix(as_bytes)[0]
+            done += self._prefix(coded)[0]
         return table
 
     def _parts(self, text: str) -> Iterator[tuple[int, str, bool]]:
