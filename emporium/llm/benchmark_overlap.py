@@ -29,7 +29,7 @@ from emporium.llm.hashing import word_hashes
 RANK, SPARE = 128, 8
 #: Partial sums that the driver adds up, each of the size of vocabulary times dimensions.
 PARTS = 32
-#: A word is rare if it makes up less than this share of all words; the rarest few of an item count as rare anyway.
+#: A word is rare up to this share of all words, or this often at all; so many words of each item, the rarest, count as rare anyway.
 RARE, FEWEST = 1e-4, 5
 
 
@@ -164,7 +164,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, near: float = 0.3,
         return docs.sparkSession.createDataFrame([], schema)
     vocabulary = np.unique(np.concatenate(items.words))
     frequency, total = _word_frequencies(source, vocabulary)
-    rare = frequency < RARE * total
+    rare = frequency <= max(RARE * total, FEWEST)
     for words in items.words:
         at = np.searchsorted(vocabulary, np.unique(words))
         rare[at[np.argsort(frequency[at], kind="stable")[:FEWEST]]] = True
