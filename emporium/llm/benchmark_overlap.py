@@ -30,7 +30,7 @@ RANK, SPARE = 128, 8
 #: Partial sums that the driver adds up, each of the size of vocabulary times dimensions.
 PARTS = 32
 #: A word is rare up to this share of all words, or this often at all; so many words of each item, the rarest, count as rare anyway.
-RARE, FEWEST = 1e-4, 5
+RARE, FEWEST = 1e-5, 5
 
 
 @dataclass
