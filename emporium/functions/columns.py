@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIMESTAMP_FORMAT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_FORMAT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 WHOLE_NUMBER = r"^[0-9]+(\.0+)?$"
 
 
@@ -80,9 +80,8 @@ def date_key(c: str | Column) -> Column:
 
 def hours_crossed(start: str | Column, end: str | Column) -> Column:
     """Hour boundaries crossed from start to end (both cut to the hour)."""
-    s = F.date_trunc("hour", col_(start).cast("timestamp_ntz"))
-    e = F.date_trunc("hour", col_(end).cast("timestamp_ntz"))
-    return F.timestamp_diff("HOUR", s, e).cast("bigint")
+    s, e = (col_(c).cast("timestamp_ntz") for c in (start, end))
+    return (F.datediff(e, s) * 24 + F.hour(e) - F.hour(s)).cast("bigint")
 
 
 def month_start(c: str | Column) -> Column:

@@ -16,7 +16,7 @@ from emporium.operators.keys import with_scalars
 from emporium.plans import features as fe
 from emporium.plans import models as mo
 from emporium.plans.lake import DEFAULT_AS_OF, Lake
-from emporium.session import run_folder
+from emporium.session import kept_folder, run_folder
 
 
 def _now() -> dt.datetime:
@@ -65,8 +65,8 @@ def _clv_run(spark: SparkSession, root: str, k: int = 4):
         [(mo.version_stamp(at), int(k), float(s), int(n), list(fe.RFM_FEATURES), at)],
         "model_version string, k int, silhouette double, customers bigint, features array<string>, run_at timestamp_ntz",
     )
-    versions = _write(spark, version, folder, "clv_model_versions", mode="append")
-    return stored, versions
+    versions = _write(spark, version, kept_folder(spark, "models", root), "clv_model_versions", mode="append")
+    return stored, versions.where(F.col("model_version") == mo.version_stamp(at))
 
 
 def clv_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
@@ -161,7 +161,7 @@ def _behavior_run(spark: SparkSession, root: str, folder: str):
     )
     stored = _write(spark, _stamp(table, at), folder, "customer_segments")
     reg = mo.registry_row(spark, "behavior_segments", at, "silhouette", s, 0.30, n, f"k={k}")
-    _write(spark, reg, folder, "ml_model_registry", mode="append")
+    _write(spark, reg, kept_folder(spark, "models", root), "ml_model_registry", mode="append")
     return stored
 
 
@@ -208,7 +208,7 @@ def _delivery_run(spark: SparkSession, root: str, folder: str, with_actual_days:
     test = stored.where(F.col("split") == "test")
     f1 = mo.f1_of(test, F.col("is_late_actual"), F.col("is_late_predicted"), 1)
     reg = mo.registry_row(spark, "delivery_risk_model", at, "f1", f1, 0.65, n, "features: " + ", ".join(cols))
-    _write(spark, reg, folder, "ml_model_registry", mode="append")
+    _write(spark, reg, kept_folder(spark, "models", root), "ml_model_registry", mode="append")
     feats.unpersist()
     return stored
 
@@ -247,7 +247,7 @@ def _seller_run(spark: SparkSession, root: str, folder: str):
     )
     stored = _write(spark, _stamp(table, at), folder, "seller_segments")
     reg = mo.registry_row(spark, "seller_segments", at, "silhouette", s, 0.35, n, f"k={k}")
-    _write(spark, reg, folder, "ml_model_registry", mode="append")
+    _write(spark, reg, kept_folder(spark, "models", root), "ml_model_registry", mode="append")
     feats.unpersist()
     return stored
 
@@ -295,7 +295,7 @@ def _satisfaction_run(spark: SparkSession, root: str, folder: str):
     metrics = classification_metrics(test, "actual_label", "predicted_category", SATISFACTION_CLASSES)
     macro = metrics.where((F.col("metric") == "macro_f1")).first()["value"]
     reg = mo.registry_row(spark, "satisfaction_model", at, "macro_f1", macro, 0.60, feats.count(), "three classes, balanced weights")
-    _write(spark, reg, folder, "ml_model_registry", mode="append")
+    _write(spark, reg, kept_folder(spark, "models", root), "ml_model_registry", mode="append")
     feats.unpersist()
     return stored
 
@@ -308,12 +308,13 @@ def satisfaction_model(spark: SparkSession, root: str) -> DataFrame:
 
 def model_registry(spark: SparkSession, root: str) -> DataFrame:
     """Run the four scored models once and return the registry rows they appended."""
-    folder = run_folder(spark, "models")
+    folder, began = run_folder(spark, "models"), _now()
     _behavior_run(spark, root, folder)
     _delivery_run(spark, root, folder)
     _seller_run(spark, root, folder)
     _satisfaction_run(spark, root, folder)
-    return spark.read.parquet(f"{folder}/ml_model_registry")
+    registry = spark.read.parquet(f"{kept_folder(spark, 'models', root)}/ml_model_registry")
+    return registry.where(F.col("run_timestamp") >= F.lit(str(began)).cast("timestamp_ntz"))
 
 
 def registry_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -201,7 +201,7 @@ def source_freshness(spark: SparkSession, root: str, as_of: str = DEFAULT_CHECK_
         lake.feed(feed).agg(F.max("file_modified").alias("latest_file_modified")).select(F.lit(feed).alias("feed"), "latest_file_modified")
         for feed in FEEDS
     ]
-    age = (F.unix_micros(now.cast("timestamp")) - F.unix_micros(F.col("latest_file_modified").cast("timestamp"))) / 3.6e9
+    age = F.timestamp_diff("MICROSECOND", F.col("latest_file_modified"), now) / 3.6e9
     return _union(parts).withColumn("age_hours", age).withColumn(
         "status", F.when(F.col("age_hours") > 48, "error").when(F.col("age_hours") > 24, "warn").otherwise("pass")
     )

@@ -102,8 +102,6 @@ def load_feeds(
     bronze = _read_or_empty(spark, bronze_path, BRONZE_SCHEMA)
     listing = _union([landing_files(df, name) for name, df in feeds.items()])
     todo = pending_files(listing, bronze)
-    # Partially present files are reloaded whole from scratch; since every
-    # append commits atomically, a partial file can only come from outside.
     # The pending list (one row per file) is checkpointed so that it is not
     # re-derived from bronze after the append has changed it.
     work_root(spark)
@@ -112,6 +110,9 @@ def load_feeds(
     new_rows = _union(
         [envelope(df, name, F.lit(str(started)).cast("timestamp_ntz")).join(todo_keys.where(F.col("feed") == name).drop("feed"), "source_file", "left_semi") for name, df in feeds.items()]
     ).select("feed", "source_file", "file_modified", "payload", "checksum", "loaded_at")
+    begun = todo.where("rows_in_bronze > 0").select("feed", "source_file")
+    if not begun.isEmpty():
+        new_rows = _missing_rows(new_rows, bronze.join(begun, ["feed", "source_file"], "left_semi"))
     errors = _append_files(new_rows, todo_keys, bronze_path)
     if drift_path is not None:
         drift = schema_drift(feeds)
@@ -123,6 +124,14 @@ def load_feeds(
     return spark.read.schema(LINEAGE_SCHEMA).parquet(lineage_path)
 
 
+def _missing_rows(rows: DataFrame, present: DataFrame) -> DataFrame:
+    """``rows`` less those that bronze already holds, copy for copy."""
+    key = ["feed", "source_file", "checksum"]
+    held = present.groupBy(*key).agg(F.count(F.lit(1)).alias("_held")).checkpoint(eager=True)
+    copies = rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*key).orderBy("payload")))
+    return copies.join(held, key, "left").where(F.col("_copy") > F.coalesce("_held", F.lit(0))).select(rows.columns)
+
+
 def _append_files(rows: DataFrame, files: DataFrame, bronze_path: str) -> dict[tuple[str, str], str]:
     """Append the rows of pending files; a failing file does not stop the others.
 

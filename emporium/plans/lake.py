@@ -88,7 +88,7 @@ class Lake:
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if self.persist:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            df = df.persist(StorageLevel.DISK_ONLY)
             self._kept.append(df)
         return df
 

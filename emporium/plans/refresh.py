@@ -36,7 +36,7 @@ def quality_summary(spark: SparkSession, tables: dict[str, DataFrame], rules: tu
     """Store every rule's failing rows once and summarise pass and warn per rule."""
     failing = union_all([failing_rows(r, tables) for r in rules])
     failing.write.mode("overwrite").partitionBy("rule_id").parquet(f"{store}/failing_rows")
-    counts = spark.read.parquet(f"{store}/failing_rows").groupBy("rule_id").agg(F.count(F.lit(1)).alias("failing_rows"))
+    counts = spark.read.schema("row_key string, detail string, rule_id string").parquet(f"{store}/failing_rows").groupBy("rule_id").agg(F.count(F.lit(1)).alias("failing_rows"))
     meta = spark.createDataFrame([(r.rule_id, r.kind, r.table) for r in rules], "rule_id string, rule_kind string, table_name string")
     out = meta.join(counts, "rule_id", "left").withColumn("failing_rows", F.coalesce("failing_rows", F.lit(0).cast("bigint")))
     out = out.withColumn("status", F.when(F.col("failing_rows") == 0, "pass").otherwise("warn"))

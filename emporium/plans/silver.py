@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.columns import (
+    hours_crossed,
     blank_to_null,
     money,
     number,
@@ -252,7 +253,7 @@ def silver_reviews(reviews: DataFrame) -> DataFrame:
         F.coalesce(message.rlike(r"\S"), F.lit(False)).alias("has_comment"),
         created.alias("review_creation_date"),
         answered.alias("review_answer_timestamp"),
-        F.timestamp_diff("HOUR", F.date_trunc("hour", created).cast("timestamp_ntz"), F.date_trunc("hour", answered).cast("timestamp_ntz")).alias("response_time_hours"),
+        hours_crossed(created, answered).alias("response_time_hours"),
         *_lineage(latest),
     )
 

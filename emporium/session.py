@@ -8,6 +8,7 @@ when it is unset.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -56,6 +57,11 @@ def work_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def kept_folder(spark: SparkSession, purpose: str, root: str) -> str:
+    """The folder where runs over the same landing folder keep ledgers, logs and registries."""
+    return f"{work_root(spark)}/{purpose}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
