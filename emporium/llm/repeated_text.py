@@ -138,7 +138,7 @@ def repeated_strings(source: DataFrame) -> DataFrame:
     """Where strings start that also start earlier: ``doc_id``, ``mark``, ``first``, ``last``."""
     id_type = source.schema["doc_id"].dataType.simpleString()
     keys = f"doc_id {id_type}, mark int"
-    place = F.struct("doc_id", "mark", "first")
+    place = F.struct("doc_id", "mark", "first", "last")
     runs = source.mapInArrow(_runs, f"{keys}, first long, last long, anchor long, content long")
     again = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     shared = stored(runs.join(again, "anchor", "left_semi"), "shared-runs")
@@ -146,7 +146,7 @@ def repeated_strings(source: DataFrame) -> DataFrame:
     later = shared.join(contents, ["anchor", "content"]).where(place != F.col("earliest")).select("doc_id", "mark", "first", "last")
 
     differing = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    edges = contents.join(differing, "anchor").select("anchor", "n", "content", "earliest.*").join(shared, ["anchor", "content", "doc_id", "mark", "first"]).dropDuplicates(["doc_id", "mark", "first"])
+    edges = contents.join(differing, "anchor").select("anchor", "n", "earliest.*")
     per_doc = edges.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("anchor", "n", "first", "last")).alias("edges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,9 +174,9 @@ def repeated_strings(source: DataFrame) -> DataFrame:
     string = F.explode(F.sequence(F.lit(0).cast("long"), F.col("last") - F.col("first")))
     many = edge_texts.where(F.col("n") > _CROWD).select("doc_id", "mark", "first", "text", string.alias("k"))
     content = F.substring("text", F.col("k").cast("int") + 1, F.lit(LENGTH))
-    hashed = many.select("doc_id", "mark", (F.col("first") + F.col("k")).alias("first"), F.xxhash64(content).alias("hash"))
+    hashed = many.select("doc_id", "mark", (F.col("first") + F.col("k")).alias("first"), (F.col("first") + F.col("k")).alias("last"), F.xxhash64(content).alias("hash"))
     crowd = hashed.join(hashed.groupBy("hash").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1"), "hash")
-    return later.unionByName(compared).unionByName(crowd.where(place != F.col("earliest")).select("doc_id", "mark", "first", F.col("first").alias("last")))
+    return later.unionByName(compared).unionByName(crowd.where(place != F.col("earliest")).select("doc_id", "mark", "first", "last"))
 
 
 def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:

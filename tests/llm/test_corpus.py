@@ -138,7 +138,10 @@ def test_repeats_equal_brute_force(spark, monkeypatch, crowd):
     shared, rng = [words(40, k) for k in range(3)], random.Random(4)
     rows = [(k, words(5, 100 + k) + rng.choice(shared) + words(3, 200 + k) + rng.choice(shared)[rng.randint(0, 80) :]) for k in range(40)]
     rows += [(50, "und " * 200), (51, None), (52, rows[0][1])]
-    got = {r.doc_id: tuple(r)[1:] for r in repeated_text.without_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    repeated = [*rows, rows[3], rows[-3]]
+    results = [tuple(r) for r in repeated_text.without_repeats(spark.createDataFrame(repeated, DOCS)).collect()]
+    got = {r[0]: r[1:] for r in results}
+    assert len(results) == len(repeated) and len(set(results)) == len(rows)
     seen = set()
     for doc_id, text in rows:
         data, gone = (text or "").encode(), set()
