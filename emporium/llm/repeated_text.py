@@ -140,7 +140,8 @@ def repeated_strings(source: DataFrame) -> DataFrame:
     keys = f"doc_id {id_type}, mark int"
     place = F.struct("doc_id", "mark", "first", "last")
     runs = source.mapInArrow(_runs, f"{keys}, first long, last long, anchor long, content long")
-    again = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Stored first, so that both sides of the join are shuffled plainly and a frequent anchor can be split.
+    again = stored(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     shared = stored(runs.join(again, "anchor", "left_semi"), "shared-runs")
     contents = stored(shared.groupBy("anchor", "content").agg(F.min(place).alias("earliest")), "contents")
     later = shared.join(contents, ["anchor", "content"]).where(place != F.col("earliest")).select("doc_id", "mark", "first", "last")
