@@ -27,6 +27,8 @@ from emporium.llm.hashing import word_hashes
 
 #: Dimensions of the latent space, and further random ones that the decomposition starts from.
 RANK, SPARE = 128, 8
+#: Documents whose words are hashed at once.
+TEXTS = 500
 #: Partial sums that the driver adds up, each of the size of vocabulary times dimensions.
 PARTS = 32
 #: A word is rare up to this share of all words, or this often at all; so many words of each item, the rarest, count as rare anyway.
@@ -59,10 +61,10 @@ def read_items(benchmark: DataFrame) -> Items:
 def _word_frequencies(source: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """How often each word of the vocabulary occurs in all documents, and the number of all words."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, found = 0, np.zeros(len(vocabulary), np.int64)
-        for batch in batches:
-            words, _ = word_hashes(batch["text"].tolist(), True)
+        for some in (b["text"].iloc[at : at + TEXTS] for b in batches for at in range(0, len(b), TEXTS)):
+            words, _ = word_hashes(some.tolist(), True)
             at = np.searchsorted(vocabulary, words) % len(vocabulary)
             found += np.bincount(at[vocabulary[at] == words], minlength=len(vocabulary))
             total += len(words)
@@ -77,7 +79,7 @@ def _passages(source: DataFrame, terms: np.ndarray, length: int) -> DataFrame:
     """Passages of twice ``length`` words, one starting every ``length`` words, that hold two of the terms or more."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             words, per_text = word_hashes(batch.column("text").to_pylist(), True)
             first = np.cumsum(per_text) - per_text
             hit = np.flatnonzero(np.isin(words, terms))
