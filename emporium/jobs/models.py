@@ -8,7 +8,10 @@ under the session's work root, then return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,16 @@ def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
+@contextmanager
+def _persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept on the executors' disks until the block ends, failed or not."""
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _stamp(df: DataFrame, at: dt.datetime) -> DataFrame:
     return df.withColumns(
         {"model_version": F.lit(mo.version_stamp(at)), "predicted_at": F.lit(at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")}
@@ -188,7 +201,11 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _delivery_run(spark: SparkSession, root: str, folder: str, with_actual_days: bool = False):
-    feats = delay_features(spark, root).persist()
+    with _persisted(delay_features(spark, root)) as feats:
+        return _fit_delivery(spark, root, feats, folder, with_actual_days)
+
+
+def _fit_delivery(spark: SparkSession, root: str, feats: DataFrame, folder: str, with_actual_days: bool):
     n = feats.count()
     if n < 50:
         raise ValueError(f"delivery risk model needs 50 rows, found {n}")
@@ -209,7 +226,6 @@ def _delivery_run(spark: SparkSession, root: str, folder: str, with_actual_days:
     f1 = mo.f1_of(test, F.col("is_late_actual"), F.col("is_late_predicted"), 1)
     reg = mo.registry_row(spark, "delivery_risk_model", at, "f1", f1, 0.65, n, "features: " + ", ".join(cols))
     _write(spark, reg, kept_folder(spark, "models", root), "ml_model_registry", mode="append")
-    feats.unpersist()
     return stored
 
 
@@ -234,7 +250,11 @@ def seller_risk_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _seller_run(spark: SparkSession, root: str, folder: str):
-    feats = seller_features(spark, root).persist()
+    with _persisted(seller_features(spark, root)) as feats:
+        return _fit_sellers(spark, root, feats, folder)
+
+
+def _fit_sellers(spark: SparkSession, root: str, feats: DataFrame, folder: str):
     n = feats.count()
     if n < 5:
         raise ValueError(f"seller segmentation needs 5 sellers, found {n}")
@@ -248,7 +268,6 @@ def _seller_run(spark: SparkSession, root: str, folder: str):
     stored = _write(spark, _stamp(table, at), folder, "seller_segments")
     reg = mo.registry_row(spark, "seller_segments", at, "silhouette", s, 0.35, n, f"k={k}")
     _write(spark, reg, kept_folder(spark, "models", root), "ml_model_registry", mode="append")
-    feats.unpersist()
     return stored
 
 
@@ -268,7 +287,11 @@ def satisfaction_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _satisfaction_run(spark: SparkSession, root: str, folder: str):
-    feats = satisfaction_features(spark, root).persist()
+    with _persisted(satisfaction_features(spark, root)) as feats:
+        return _fit_satisfaction(spark, root, feats, folder)
+
+
+def _fit_satisfaction(spark: SparkSession, root: str, feats: DataFrame, folder: str):
     labelled = feats.where(F.col("label").isNotNull())
     n_lab = labelled.count()
     if n_lab < 50:
@@ -296,7 +319,6 @@ def _satisfaction_run(spark: SparkSession, root: str, folder: str):
     macro = metrics.where((F.col("metric") == "macro_f1")).first()["value"]
     reg = mo.registry_row(spark, "satisfaction_model", at, "macro_f1", macro, 0.60, feats.count(), "three classes, balanced weights")
     _write(spark, reg, kept_folder(spark, "models", root), "ml_model_registry", mode="append")
-    feats.unpersist()
     return stored
 
 

@@ -176,17 +176,25 @@ DEFAULT_RULES: tuple[Rule, ...] = (
     Rule("between_fact_orders_avg_review_score", "between", "fact_orders", ("avg_review_score",), {"lo": 0, "hi": 5}),
     Rule("between_fact_orders_payment_value", "between", "fact_orders", ("payment_value",), {"lo": 0}),
     Rule("between_fact_orders_total_items", "between", "fact_orders", ("total_items",), {"lo": 0}),
+    Rule("accepted_values_fact_orders_delivery_performance", "accepted_values", "fact_orders", ("delivery_performance",), {"values": ("ON_TIME", "LATE", "PENDING")}),
     _rel("fact_orders", "customer_id", "dim_customers", "customer_id"),
+    _rel("fact_orders", "order_date_key", "dim_time", "date_key"),
     *_nn("fact_order_items", "order_item_key", "order_id", "product_id", "seller_id"),
     _uq("fact_order_items", "order_item_key"),
+    Rule("between_fact_order_items_price", "between", "fact_order_items", ("price",), {"lo": 0}),
+    Rule("between_fact_order_items_total_item_value", "between", "fact_order_items", ("total_item_value",), {"lo": 0}),
     _rel("fact_order_items", "order_id", "fact_orders", "order_id"),
+    _rel("fact_order_items", "customer_id", "dim_customers", "customer_id"),
+    _rel("fact_order_items", "order_date_key", "dim_time", "date_key"),
     _rel("fact_order_items", "product_id", "dim_products", "product_id"),
     _rel("fact_order_items", "seller_id", "dim_sellers", "seller_id"),
     *_nn("dim_customers", "customer_id"),
     _uq("dim_customers", "customer_id"),
     Rule("between_dim_customers_total_orders", "between", "dim_customers", ("total_orders",), {"lo": 0}),
+    Rule("between_dim_customers_total_spent", "between", "dim_customers", ("total_spent",), {"lo": 0}),
     *_nn("dim_products", "product_id", "category_name_english"),
     _uq("dim_products", "product_id"),
+    Rule("between_dim_products_avg_review_score", "between", "dim_products", ("avg_review_score",), {"lo": 0, "hi": 5}),
     *_nn("dim_sellers", "seller_id"),
     _uq("dim_sellers", "seller_id"),
     *_nn("dim_time", "date_key"),
