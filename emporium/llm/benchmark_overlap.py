@@ -19,6 +19,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,6 @@ from emporium.llm.hashing import word_hashes
 RANK, SPARE = 128, 8
 #: Documents whose words are hashed at once.
 TEXTS = 500
-#: Partial sums that the driver adds up, each of the size of vocabulary times dimensions.
-PARTS = 32
 #: A word is rare up to this share of all words, or this often at all; so many words of each item, the rarest, count as rare anyway.
 RARE, FEWEST = 1e-5, 5
 
@@ -123,11 +123,15 @@ def _latent_space(passages: DataFrame, items: Items, terms: np.ndarray, weight:
                 for at in range(0, len(batch), 1000):
                     rows = _vectors([w.view(np.uint64) for w in batch["words"].iloc[at : at + 1000]], terms, weight)
                     total += rows.T @ (rows @ basis)
-            yield pd.DataFrame({"part": [total.tobytes()]})
+            if len(met := np.flatnonzero(total.any(axis=1))):
+                yield pd.DataFrame({"term": met, "row": list(total[met])})
 
         total = own.T @ (own @ basis)
-        for row in passages.select("words").coalesce(PARTS).mapInPandas(part, "part binary").toLocalIterator():
-            total += np.frombuffer(row.part).reshape(basis.shape)
+        # Some partial sums per core, each as large as the result; Spark adds them up.
+        spread = passages.select("words").coalesce(4 * passages.sparkSession.sparkContext.defaultParallelism)
+        parts = spread.mapInPandas(part, "term int, row array<double>")
+        for r in parts.groupBy("term").agg(vector_to_array(Summarizer.sum(array_to_vector("row"))).alias("row")).collect():
+            total[r.term] += r.row
         return total
 
     basis, _ = np.linalg.qr(times_gram(basis))
