@@ -188,14 +188,14 @@ def payment_mix(facts: DataFrame, by: Sequence[str] = MONTH) -> DataFrame:
     """Revenue per payment method (mixed orders count under each), card share."""
     t = F.col("payment_type")
 
-    def by(method: str) -> F.Column:
+    def paid_by(method: str) -> F.Column:
         return F.coalesce(F.sum(F.when(t.contains(method), F.col("payment_value"))), F.lit(0)).cast("decimal(38,2)")
 
     g = _grouped(facts, by).agg(
-        by("credit_card").alias("revenue_credit_card"),
-        by("boleto").alias("revenue_boleto"),
-        by("debit_card").alias("revenue_debit_card"),
-        by("voucher").alias("revenue_voucher"),
+        paid_by("credit_card").alias("revenue_credit_card"),
+        paid_by("boleto").alias("revenue_boleto"),
+        paid_by("debit_card").alias("revenue_debit_card"),
+        paid_by("voucher").alias("revenue_voucher"),
         F.sum("payment_value").alias("_all"),
         F.avg("max_installments").alias("avg_installments"),
     )
