@@ -163,6 +163,24 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert got[8] == (8, 1) and got[9] == (9, 1)
 
 
+@pytest.mark.parametrize("part", [1000, 60])
+def test_copies_that_are_only_like_the_original_share_its_class(spark, monkeypatch, part):
+    monkeypatch.setattr(near_duplicates, "PART", part)
+    original = words(300, 20).split()
+    texts = [" ".join(original)]
+    for k in range(400):
+        changed = random.Random(k).sample(range(5, 295, 10), 5)
+        texts.insert(k // 2, " ".join(f"new{k}" if i in changed else w for i, w in enumerate(original)))
+    signatures = near_duplicates.dart_signatures(texts)
+    near = np.array([(signatures == s).sum(axis=1) >= 128 for s in signatures])
+    true = np.arange(len(texts))
+    while (lower := np.where(near, true, len(texts)).min(axis=1)).tolist() != true.tolist():
+        true = lower
+    assert np.bincount(true).max() > 300
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(spark.createDataFrame([*enumerate(texts)], DOCS)).collect()}
+    assert [got[k] for k in range(len(texts))] == true.tolist()
+
+
 def test_signatures_estimate_the_weighted_similarity():
     a, b = words(400, 8).split(), words(400, 9).split()
     for cut in (100, 200, 300):
