@@ -16,6 +16,7 @@ from emporium.llm.digest_index import DigestIndex
 from emporium.llm.fuzzy_passages import shared_passages
 from emporium.llm.near_duplicates import near_duplicate_classes
 from emporium.llm.packing import pack_documents
+from emporium.llm.piece_ids import piece_ids
 from emporium.llm.quality import quality_scores
 from emporium.llm.repeated_text import without_repeats
 from emporium.llm.token_counts import default_tokenizer, token_counts
@@ -73,3 +74,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
     return pack_documents(read_documents(spark, root), default_tokenizer("word_bpe_49k.json"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, and what they decode to."""
+    return piece_ids(read_documents(spark, root), default_tokenizer("piece_bpe_32k.model"))

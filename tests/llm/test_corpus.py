@@ -18,6 +18,7 @@ from emporium.llm.digest_index import DigestIndex
 from emporium.llm.fuzzy_passages import chains, shared_passages
 from emporium.llm.packing import WordEncoder, best_two_fit, pack_documents
 from emporium.llm.personal_data import personal_data, span_report
+from emporium.llm.piece_ids import piece_ids
 from emporium.llm.quality import forward_backward, quality_scores
 from emporium.llm.token_counts import PrefixCounter, default_tokenizer, token_counts
 from emporium.llm.toxicity import ToxicityModel, fit_toxicity, toxicity, toxicity_scores
@@ -63,12 +64,13 @@ def operators(spark, labels, benchmark):
         "new": lambda d: DigestIndex(spark, run_folder(spark, "index"), 4).new_documents(d),
         "passages": shared_passages,
         "toxicity": lambda d: toxicity_scores(d, labels),
+        "pieces": lambda d: piece_ids(d, default_tokenizer("piece_bpe_32k.model")),
         "packing": lambda d: pack_documents(d, default_tokenizer("word_bpe_49k.json")),
     }
 
 
-NAMES = ["near", "one_of_each", "repeats", "benchmark", "tokens", "quality", "personal", "copies", "new", "passages", "toxicity", "packing"]
-PER_ROW = {"near", "repeats", "tokens", "quality", "personal", "copies", "toxicity"}
+NAMES = ["near", "one_of_each", "repeats", "benchmark", "tokens", "quality", "personal", "copies", "new", "passages", "toxicity", "pieces", "packing"]
+PER_ROW = {"near", "repeats", "tokens", "quality", "personal", "copies", "toxicity", "pieces"}
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -298,3 +300,18 @@ def test_toxicity_without_examples_finds_nothing(spark, sf0001):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     scored = toxicity(docs, fit_toxicity(docs, labels), "tox")
     assert scored.where("tox >= 0.5").count() == 0
+
+
+def test_piece_ids_equal_the_library(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    model, rng = default_tokenizer("piece_bpe_32k.model"), random.Random(5)
+    library = SentencePieceProcessor(model_file=model)
+    alphabet = [*"abcde theTHE  \n\t.,!?01▁éß日🙂\x00\x1c", "the", "   ", "<s>", "</s>", "<0x0A>", " tion", "\r\n", "　"]
+    rows = [(k, "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 25)))) for k in range(1000)]
+    got = {r.doc_id: r for r in piece_ids(spark.createDataFrame(rows, DOCS), model, with_ids=True).collect()}
+    for doc_id, text in rows:
+        ids = library.encode(text, add_bos=True, add_eos=True)
+        assert (got[doc_id].ids, got[doc_id].decoded, got[doc_id].n_tokens) == (ids, library.decode(ids), len(ids))
+        assert got[doc_id].ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+        assert got[doc_id].decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
