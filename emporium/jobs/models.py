@@ -15,11 +15,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.jobs.market import order_distances
 from emporium.operators.keys import with_scalars
 from emporium.plans import features as fe
 from emporium.plans import models as mo
 from emporium.plans.lake import DEFAULT_AS_OF, Lake
 from emporium.session import kept_folder, run_folder
+from emporium.sources.feeds import FEEDS, read_feed
 
 
 def _now() -> dt.datetime:
@@ -185,9 +187,11 @@ def behavior_segments(spark: SparkSession, root: str) -> DataFrame:
 
 # delivery risk -----------------------------------------------------------------
 
-def delay_features(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled delivered or canceled orders for late-delivery prediction."""
-    return fe.delay_features(Lake.shared(spark, root).fact_orders)
+def delay_features(spark: SparkSession, root: str, with_distance: bool = False) -> DataFrame:
+    """Labelled delivered or canceled orders for late-delivery prediction, on request with the sellers' distance."""
+    lake = Lake.shared(spark, root)
+    features = fe.delay_features(lake.fact_orders)
+    return fe.with_distance(features, order_distances(lake)) if with_distance else features
 
 
 def stratified_split(spark: SparkSession, root: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -205,20 +209,28 @@ def _delivery_run(spark: SparkSession, root: str, folder: str, with_actual_days:
         return _fit_delivery(spark, root, feats, folder, with_actual_days)
 
 
+def _delay_forest(feats: DataFrame, cols: list[str]):
+    """A forest fitted on the training part of the labelled rows, and the rows with their part."""
+    split = mo.stratified_split(feats, "order_id", "is_late")
+    weights = mo.class_weights(feats, "is_late").select("is_late", "weight")
+    data = feats.join(split.select("order_id", "split"), "order_id").join(F.broadcast(weights), "is_late")
+    return mo.train_forest(data.where(F.col("split") == "train"), cols, "is_late", trees=150, depth=8, weight="weight"), data
+
+
+def _delay_probability(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("delay_probability", F.round(F.element_at("_p", 2).cast("decimal(38,12)"), 4).cast("double"))
+
+
 def _fit_delivery(spark: SparkSession, root: str, feats: DataFrame, folder: str, with_actual_days: bool):
     n = feats.count()
     if n < 50:
         raise ValueError(f"delivery risk model needs 50 rows, found {n}")
     cols = list(fe.DELAY_FEATURES) + (["actual_delivery_days"] if with_actual_days else [])
-    split = mo.stratified_split(feats, "order_id", "is_late")
-    weights = mo.class_weights(feats, "is_late").select("is_late", "weight")
-    data = feats.join(split.select("order_id", "split"), "order_id").join(F.broadcast(weights), "is_late")
     at = _now()
-    model = mo.train_forest(data.where(F.col("split") == "train"), cols, "is_late", trees=150, depth=8, weight="weight")
+    model, data = _delay_forest(feats, cols)
     scored = mo.forest_scores(model, data, cols)
-    p = F.round(F.element_at("_p", 2).cast("decimal(38,12)"), 4).cast("double")
-    risk = scored.select(
-        "order_id", "split", F.col("is_late").alias("is_late_actual"), p.alias("delay_probability")
+    risk = _delay_probability(scored).select(
+        "order_id", "split", F.col("is_late").alias("is_late_actual"), "delay_probability"
     ).withColumns({"is_late_predicted": (F.col("delay_probability") > 0.5).cast("int"), "risk_tier": fe.risk_tier(F.col("delay_probability"))})
     table = risk.select("order_id", "is_late_actual", "is_late_predicted", "delay_probability", "risk_tier", "split")
     stored = _write(spark, _stamp(table, at), folder, "delivery_risk")
@@ -235,6 +247,38 @@ def delivery_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return out.select("order_id", "is_late_actual", "is_late_predicted", "delay_probability", "risk_tier")
 
 
+UNDER_WAY = ("CREATED", "APPROVED", "INVOICED", "PROCESSING", "SHIPPED")
+
+
+def open_order_risk(spark: SparkSession, root: str, as_of: str = "2018-10-16") -> DataFrame:
+    """Late-delivery risk of orders still under way, from what had landed before ``as_of`` alone."""
+    midnight = F.lit(as_of).cast("date").cast("timestamp_ntz")
+    feeds = {name: read_feed(spark, root, name).where(F.col("file_modified") < midnight) for name in FEEDS}
+    folder = run_folder(spark, "open-orders")
+    known = Lake(spark, root, as_of=as_of, feeds=feeds)
+    # Training and scoring read the same orders and distances, each built once.
+    facts = _write(spark, known.fact_orders, folder, "fact_orders")
+    distances = _write(spark, order_distances(known), folder, "distances")
+    cols = [*fe.DELAY_FEATURES, "distance_km"]
+    with _persisted(fe.with_distance(fe.delay_features(facts), distances)) as feats:
+        n = feats.count()
+        if n < 50:
+            raise ValueError(f"delivery risk model needs 50 rows, found {n}")
+        at = _now()
+        model, data = _delay_forest(feats, cols)
+        tested = _delay_probability(mo.forest_scores(model, data.where("split = 'test'"), cols))
+        f1 = mo.f1_of(tested, F.col("is_late"), (F.col("delay_probability") > 0.5).cast("int"), 1)
+    under_way = facts.where(F.col("order_status").isin(*UNDER_WAY) & F.col("order_delivered_customer_date").isNull() & F.col("estimated_delivery_days").isNotNull())
+    scored = _delay_probability(mo.forest_scores(model, fe.with_distance(fe.order_time_features(under_way), distances), cols))
+    left = F.datediff(F.to_date("order_estimated_delivery_date"), F.lit(as_of).cast("date"))
+    dated = under_way.select("order_id", "order_status", left.alias("days_left")).join(scored.select("order_id", "delay_probability"), "order_id")
+    table = dated.select("order_id", "order_status", "days_left", (F.col("days_left") < 0).alias("is_overdue"), "delay_probability", fe.risk_tier(F.col("delay_probability")).alias("risk_tier"))
+    stored = _write(spark, _stamp(table, at), folder, "open_order_risk")
+    reg = mo.registry_row(spark, "open_order_risk", at, "f1", f1, 0.65, stored.count(), "features: " + ", ".join(cols))
+    _write(spark, reg, kept_folder(spark, "models", root), "ml_model_registry", mode="append")
+    return stored.drop("model_version", "predicted_at")
+
+
 # sellers -----------------------------------------------------------------------
 
 def seller_features(spark: SparkSession, root: str) -> DataFrame:

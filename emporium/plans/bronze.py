@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from emporium.operators.keys import payload_json, sha256_hex, union_all
 from emporium.session import work_root
 from emporium.sources.feeds import FEEDS
+from emporium.sources.landing import discover_files, file_headers, open_records, relative_path
 
 BRONZE_SCHEMA = "feed string, source_file string, file_modified timestamp_ntz, payload string, checksum string, loaded_at timestamp_ntz"
 LINEAGE_SCHEMA = (
@@ -135,23 +136,27 @@ def _missing_rows(rows: DataFrame, present: DataFrame) -> DataFrame:
 def _append_files(rows: DataFrame, files: DataFrame, bronze_path: str) -> dict[tuple[str, str], str]:
     """Append the rows of pending files; a failing file does not stop the others.
 
-    All files go in one write job first. If that job fails, nothing of it
-    was committed, and the files are appended one job each; a file whose
-    own job fails is left out and its error returned. The retry list holds
-    one row per pending file.
+    All files go in one write job first. If a job fails, nothing of it was
+    committed, and its files are split in halves by a hash of their names
+    until the failing ones are alone; those are left out and their errors
+    returned. One bad file among a million costs some forty jobs.
     """
-    try:
-        rows.write.mode("append").partitionBy("feed").parquet(bronze_path)
-        return {}
-    except Exception:
-        pass
-    errors = {}
-    for f in files.collect():
-        one = rows.where((F.col("feed") == f["feed"]) & (F.col("source_file") == f["source_file"]))
+    place = F.xxhash64("source_file")
+    errors: dict[tuple[str, str], str] = {}
+    ranges = [(-(2**63), 2**63 - 1)]
+    while ranges:
+        low, high = ranges.pop()
         try:
-            one.write.mode("append").partitionBy("feed").parquet(bronze_path)
+            rows.where(place.between(low, high)).write.mode("append").partitionBy("feed").parquet(bronze_path)
         except Exception as err:
-            errors[(f["feed"], f["source_file"])] = str(err).splitlines()[0][:500]
+            found = files.where(place.between(low, high)).select("feed", "source_file").limit(2).collect()
+            if not found:
+                raise
+            if len(found) == 1 or low == high:
+                errors |= {(f["feed"], f["source_file"]): str(err).splitlines()[0][:500] for f in found}
+            else:
+                middle = (low + high) // 2
+                ranges += [(middle + 1, high), (low, middle)]
     return errors
 
 
@@ -204,7 +209,11 @@ def _file_order() -> Window:
 
 def schema_drift(feeds: dict[str, DataFrame]) -> DataFrame:
     """Columns added or removed compared with each feed's previous file."""
-    per_file = _union([file_columns(df, name) for name, df in feeds.items()])
+    return column_changes(_union([file_columns(df, name) for name, df in feeds.items()]))
+
+
+def column_changes(per_file: DataFrame) -> DataFrame:
+    """The drift log of files given with their sorted ``columns``, declared or not."""
     j = per_file.withColumn("previous_columns", F.lag("columns").over(_file_order()))
     empty = F.array().cast("array<string>")
     added = F.array_sort(F.array_except("columns", F.coalesce("previous_columns", empty)))
@@ -364,3 +373,38 @@ def payload_rows(bronze_rows: DataFrame, feed: str) -> DataFrame:
         F.from_json("payload", schema).alias("_p"), "source_file", "file_modified", "checksum", "loaded_at"
     )
     return parsed.select(*[F.col(f"_p.{c}").alias(c) for c in FEEDS[feed].columns], "source_file", "file_modified", "checksum", "loaded_at")
+
+
+OPEN_COLUMNS = ("feed", "source_file", "file_modified", "payload", "checksum", "loaded_at")
+
+
+def load_open_csv(spark: SparkSession, folder: str, bronze_path: str, lineage_path: str, drift_path: str) -> DataFrame:
+    """Append CSV landing files to bronze without knowing their columns; files loaded before are skipped.
+
+    Files lie below ``folder/<feed>/``. Each line becomes a bronze record
+    whose payload holds the fields it has, named by its own file's header, in
+    that order. Columns that come and go are logged per file at
+    ``drift_path``, and each file's outcome at ``lineage_path``. A file that
+    cannot be read is reported ``FAILED`` and does not stop the others.
+    Returns all bronze records.
+    """
+    started = spark.range(1).select(now_ntz().alias("t")).first()["t"]
+    work_root(spark)
+    feed = F.split("source_file", "/")[1].alias("feed")
+    headers = file_headers(spark, folder).select(feed, "*").checkpoint()
+    column_changes(headers.select("feed", "source_file", "file_modified", F.array_sort("names").alias("columns"))).write.mode("overwrite").parquet(drift_path)
+    loaded = _read_or_empty(spark, bronze_path, BRONZE_SCHEMA).select("source_file").distinct()
+    files = discover_files(spark, folder).select(relative_path(F.col("source_file"), folder).alias("source_file"), "file_modified")
+    pending = files.join(loaded, "source_file", "left_anti").select(feed, "*").checkpoint()
+    records = open_records(spark, folder, headers.select("source_file", "file_modified", "names").join(pending.select("source_file"), "source_file", "left_semi"))
+    payload = F.to_json(F.map_from_arrays("names", "values"))
+    rows = records.select(feed, "source_file", "file_modified", payload.alias("payload"))
+    rows = rows.withColumns({"checksum": sha256_hex(F.col("payload")), "loaded_at": F.lit(str(started)).cast("timestamp_ntz")})
+    errors = _append_files(rows.select(*OPEN_COLUMNS), pending, bronze_path)
+    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+    ended = spark.range(1).select(now_ntz().alias("t")).first()["t"]
+    # A file with a header alone is complete without rows.
+    failed = F.array(*[F.lit(source) for _, source in errors]).cast("array<string>")
+    expected = pending.withColumn("rows_in_file", F.array_contains(failed, F.col("source_file")).cast("long"))
+    file_lineage(expected, bronze, started, ended, errors).write.mode("append").parquet(lineage_path)
+    return bronze.select(*OPEN_COLUMNS)

@@ -157,6 +157,24 @@ def delay_features(facts: DataFrame) -> DataFrame:
     )
 
 
+def order_time_features(facts: DataFrame) -> DataFrame:
+    """What is known about an order's delivery when it is placed."""
+    return facts.select(
+        "order_id",
+        F.col("total_freight").cast("double").alias("total_freight"),
+        F.col("payment_value").cast("double").alias("payment_value"),
+        "estimated_delivery_days",
+        F.month("order_purchase_date").alias("purchase_month"),
+        F.dayofweek("order_purchase_date").isin(1, 7).cast("int").alias("is_weekend_purchase"),
+    )
+
+
+def with_distance(features: DataFrame, distances: DataFrame) -> DataFrame:
+    """Adds the distance to each order's farthest seller, -1 where it is unknown."""
+    farthest = distances.groupBy("order_id").agg(F.max("distance_km").alias("distance_km"))
+    return features.join(farthest, "order_id", "left").fillna(-1.0, ["distance_km"])
+
+
 DELAY_FEATURES = ("total_freight", "payment_value", "estimated_delivery_days", "purchase_month", "is_weekend_purchase")
 
 

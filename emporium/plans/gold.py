@@ -197,6 +197,12 @@ def dim_products(products: DataFrame, items: DataFrame, reviews: DataFrame, cate
     return out.select(*DIM_PRODUCTS_COLUMNS)
 
 
+def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """English category name per product, as in the product dimension but without its statistics."""
+    english = F.broadcast(categories.select("product_category_name", F.col("product_category_name_english").alias("english")))
+    return products.join(english, "product_category_name", "left").select("product_id", F.coalesce("english", F.lit("Other")).alias("category_name_english"))
+
+
 DIM_SELLERS_COLUMNS = (
     "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state", "seller_state_name", "total_orders",
     "total_items_sold", "total_revenue", "avg_item_price", "first_sale_date", "last_sale_date",

@@ -183,6 +183,10 @@ class Lake:
         )
         return self._keep(built)
 
+    @cached_property
+    def product_categories(self) -> DataFrame:
+        return gold.product_categories(self.silver_products, self.categories)
+
     @cached_property
     def dim_sellers(self) -> DataFrame:
         built = self._stored("dim_sellers") or gold.dim_sellers(self.silver_sellers, self.silver_order_items, self.silver_orders, self.states)
