@@ -1,11 +1,13 @@
 """Documents that contain benchmark items, word for word or paraphrased, by latent semantic retrieval.
 
-Documents are read in overlapping passages, each long enough to hold any
-item. Passages with several of the benchmark's rarer words become TF-IDF
-vectors, a randomised singular value decomposition over all of them gives a
-latent space, and passages near an item there are candidates. A candidate
-counts if it has most of the item's words in the item's order, and most of
-those that the answer depends on.
+Documents are read in overlapping passages, cut anew for items of each
+length class, so that a short question is not looked for in a long passage.
+A passage is kept if it has enough words of one item that it could contain
+it whatever words were replaced. The kept ones become TF-IDF vectors, a
+randomised singular value decomposition over all of them gives a latent
+space, and passages near an item there are candidates. A candidate counts if
+a stretch of about the item's length has most of its words in its order, and
+most of those that the answer depends on.
 
 The benchmark is held in memory by every task; it does not grow with the
 corpus.
@@ -31,8 +33,8 @@ from emporium.llm.hashing import word_hashes
 RANK, SPARE = 128, 8
 #: Documents whose words are hashed at once.
 TEXTS = 500
-#: A word is rare up to this share of all words, or this often at all; so many words of each item, the rarest, count as rare anyway.
-RARE, FEWEST = 1e-5, 5
+#: So many of an item's rarer words are left in every copy that counts.
+LEFT = 5
 
 
 @dataclass
@@ -44,8 +46,42 @@ class Items:
     answers: list[np.ndarray]
 
     @property
-    def longest(self) -> int:
-        return max(len(w) for w in self.words)
+    def classes(self) -> np.ndarray:
+        """Each item's length rounded up to a power of two, 16 at least."""
+        return np.array([max(16, 1 << (len(w) - 1).bit_length()) for w in self.words])
+
+
+@dataclass
+class Terms:
+    """The words that items are looked for by, with their weights, and the items that each belongs to."""
+
+    hashes: np.ndarray
+    weight: np.ndarray
+    #: Pairs of a term's number and an item's, by term; ``first`` and ``count`` tell where a term's pairs are.
+    item: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    #: How many of its terms an item needs.
+    needed: np.ndarray
+
+
+def choose_terms(items: Items, vocabulary: np.ndarray, frequency: np.ndarray, total: int, in_order: float) -> Terms:
+    """The rarer words of each item: as many as may be replaced, and ``LEFT`` more.
+
+    Any text with a share ``in_order`` of an item's words thus has at least
+    ``LEFT`` of its terms, even if its rarest words were replaced.
+    """
+    pairs, needed = [], []
+    for number, words in enumerate(items.words):
+        at = np.searchsorted(vocabulary, np.unique(words))
+        lost = int((1 - in_order) * len(words))
+        chosen = at[np.argsort(frequency[at], kind="stable")[: lost + LEFT]]
+        pairs += [(t, number) for t in chosen]
+        needed.append(max(1, min(LEFT, len(at) - lost)))
+    term, item = np.array(sorted(pairs)).T
+    used, first, count = np.unique(term, return_index=True, return_counts=True)
+    weight = np.log((total + 2) / (frequency[used] + 1)).astype(np.float32)
+    return Terms(vocabulary[used], weight, item, first, count, np.array(needed))
 
 
 def read_items(benchmark: DataFrame) -> Items:
@@ -75,58 +111,111 @@ def _word_frequencies(source: DataFrame, vocabulary: np.ndarray) -> tuple[np.nda
     return np.array([by_term.get(k, 0) for k in range(len(vocabulary))]), by_term.get(-1, 0)
 
 
-def _passages(source: DataFrame, terms: np.ndarray, length: int) -> DataFrame:
-    """Passages of twice ``length`` words, one starting every ``length`` words, that hold two of the terms or more."""
+def _find(words: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the words that are terms, and the terms' numbers."""
+    at = np.searchsorted(terms, words) % len(terms)
+    hit = np.flatnonzero(terms[at] == words)
+    return hit, at[hit]
+
+
+def _passages(source: DataFrame, items: Items, terms: Terms) -> DataFrame:
+    """Passages that may contain an item: for items of up to ``size`` words twice that long, one starting every ``size`` words."""
+    classes = items.classes
+
+    def places(words: np.ndarray, per_text: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Text and first word of each passage, by size."""
+        first = np.cumsum(per_text) - per_text
+        hit, term = _find(words, terms.hashes)
+        # Every hit once for each item that the term belongs to.
+        copies = np.repeat(np.arange(len(hit)), terms.count[term])
+        nth = np.arange(len(copies)) - np.repeat(np.cumsum(terms.count[term]) - terms.count[term], terms.count[term])
+        item = terms.item[terms.first[term[copies]] + nth]
+        owner = np.searchsorted(first + per_text, hit, "right")
+        for size in np.unique(classes):
+            of_size = np.flatnonzero(classes[item] == size)
+            k = copies[of_size]
+            block = (hit[k] - first[owner[k]]) // size
+            # A word lies in the passage that starts with its block and in the one before.
+            keys = np.concatenate([np.column_stack([owner[k], block - back, item[of_size], term[k]]) for back in (0, 1)])
+            keys = np.unique(keys[keys[:, 1] >= 0], axis=0)
+            found, n = np.unique(keys[:, :3], axis=0, return_counts=True)
+            found = np.unique(found[n >= terms.needed[found[:, 2]], :2], axis=0)
+            yield size, np.column_stack([found[:, 0], found[:, 1] * size])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             words, per_text = word_hashes(batch.column("text").to_pylist(), True)
             first = np.cumsum(per_text) - per_text
-            hit = np.flatnonzero(np.isin(words, terms))
-            owner = np.searchsorted(first + per_text, hit, "right")
-            block = (hit - first[owner]) // length
-            # A word lies in the passage that starts with its block and in the one before.
-            keys = np.unique(np.concatenate([np.column_stack([owner, block - back, words[hit].view(np.int64)]) for back in (0, 1)]), axis=0)
-            found, n = np.unique(keys[keys[:, 1] >= 0, :2], axis=0, return_counts=True)
-            found = found[n >= min(2, len(terms))]
-            start = first[found[:, 0]] + found[:, 1] * length
-            end = np.minimum(start + 2 * length, (first + per_text)[found[:, 0]])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(found[:, 0])), pa.array(found[:, 1] * length), pa.array([words[a:b].view(np.int64) for a, b in zip(start, end)], pa.list_(pa.int64()))],
-                names=["doc_id", "start_word", "words"],
-            )
+            for size, found in places(words, per_text):
+                start = first[found[:, 0]] + found[:, 1]
+                end = np.minimum(start + 2 * size, (first + per_text)[found[:, 0]])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").take(pa.array(found[:, 0])),
+                        pa.array(np.full(len(found), size)),
+                        pa.array(found[:, 1]),
+                        pa.array([words[a:b].view(np.int64) for a, b in zip(start, end)], pa.list_(pa.int64())),
+                    ],
+                    names=["doc_id", "size", "start_word", "words"],
+                )
 
     id_type = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(cut, f"doc_id {id_type}, start_word long, words array<long>")
-
-
-def _vectors(passages: list[np.ndarray], terms: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """TF-IDF vectors of unit length."""
-    out = np.zeros((len(passages), len(terms)), np.float32)
-    for row, words in enumerate(passages):
-        at = np.searchsorted(terms, words) % len(terms)
-        np.add.at(out[row], at[terms[at] == words], 1)
-    out = np.log1p(out) * weight
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    return source.mapInArrow(cut, f"doc_id {id_type}, size long, start_word long, words array<long>")
 
 
-def _latent_space(passages: DataFrame, items: Items, terms: np.ndarray, weight: np.ndarray) -> np.ndarray:
+@dataclass
+class Vectors:
+    """TF-IDF vectors of unit length, by their entries that are not 0."""
+
+    row: np.ndarray
+    term: np.ndarray
+    value: np.ndarray
+    rows: int
+
+    @classmethod
+    def of(cls, passages: list[np.ndarray], terms: Terms) -> Vectors:
+        owner = np.repeat(np.arange(len(passages)), [len(w) for w in passages])
+        hit, term = _find(np.concatenate(passages) if passages else np.zeros(0, np.uint64), terms.hashes)
+        entries, times = np.unique(np.column_stack([owner[hit], term]), axis=0, return_counts=True)
+        row, term = entries.T
+        value = np.log1p(times) * terms.weight[term]
+        length = np.sqrt(np.bincount(row, value**2, len(passages)))
+        return cls(row, term, value / length[row], len(passages))
+
+    @staticmethod
+    def _sums(group: np.ndarray, parts: np.ndarray, groups: int) -> np.ndarray:
+        """Sum of the parts of each group; ``group`` is sorted."""
+        out = np.zeros((groups, parts.shape[1]))
+        if len(group):
+            start = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+            out[group[start]] = np.add.reduceat(parts, start)
+        return out
+
+    def times(self, basis: np.ndarray) -> np.ndarray:
+        return self._sums(self.row, self.value[:, None] * basis[self.term], self.rows)
+
+    def transposed_times(self, other: np.ndarray, terms: int) -> np.ndarray:
+        order = np.argsort(self.term, kind="stable")
+        return self._sums(self.term[order], self.value[order, None] * other[self.row[order]], terms)
+
+
+def _latent_space(passages: DataFrame, items: Items, terms: Terms) -> np.ndarray:
     """The leading right singular vectors of all passages and items: terms x dimensions."""
-    own = _vectors(items.words, terms, weight).astype(float)
-    width = min(RANK + SPARE, len(terms))
-    basis = np.random.default_rng(11).standard_normal((len(terms), width))
+    n = len(terms.hashes)
+    own = Vectors.of(items.words, terms)
+    basis = np.random.default_rng(11).standard_normal((n, min(RANK + SPARE, n)))
 
     def times_gram(basis: np.ndarray) -> np.ndarray:
         def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = np.zeros(basis.shape)
             for batch in batches:
                 for at in range(0, len(batch), 1000):
-                    rows = _vectors([w.view(np.uint64) for w in batch["words"].iloc[at : at + 1000]], terms, weight)
-                    total += rows.T @ (rows @ basis)
+                    rows = Vectors.of([w.view(np.uint64) for w in batch["words"].iloc[at : at + 1000]], terms)
+                    total += rows.transposed_times(rows.times(basis), n)
             if len(met := np.flatnonzero(total.any(axis=1))):
                 yield pd.DataFrame({"term": met, "row": list(total[met])})
 
-        total = own.T @ (own @ basis)
+        total = own.transposed_times(own.times(basis), n)
         # Some partial sums per core, each as large as the result; Spark adds them up.
         spread = passages.select("words").coalesce(4 * passages.sparkSession.sparkContext.defaultParallelism)
         parts = spread.mapInPandas(part, "term int, row array<double>")
@@ -152,15 +241,23 @@ def common_subsequence(places: dict[int, int], size: int, words: np.ndarray) ->
     return size - row.bit_count()
 
 
+def best_stretch(places: dict[int, int], size: int, words: list[int]) -> tuple[int, int]:
+    """The most words of an item that a stretch of one and a half times its length has in order, and where that starts."""
+    step, width = max(1, size // 2), -(-3 * size // 2)
+    starts = range(0, max(1, len(words) - size + step), step)
+    return max((common_subsequence(places, size, words[at : at + width]), -at) for at in starts)
+
+
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, near: float = 0.3, in_order: float = 0.7, answered: float = 0.5) -> DataFrame:
     """Documents that contain benchmark items.
 
     Returns a row per document and item: ``doc_id``, ``item_id``, ``overlap``
     (share of the item's words found in order) and ``start_word`` of the
-    passage. A candidate has a cosine of at least ``near`` in the latent
+    stretch. A candidate has a cosine of at least ``near`` in the latent
     space; it counts with ``in_order`` of the item's words and ``answered``
-    of the answer's. Null and empty texts contain nothing, an empty benchmark
-    gives no rows, and further columns are ignored.
+    of the answer's. Null and empty texts contain nothing; very long ones are
+    searched whole; rows repeated under one ``doc_id`` give one result. An
+    empty table or benchmark gives no rows, and further columns are ignored.
     """
     source = texts(docs)
     id_type, item_type = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
@@ -170,19 +267,15 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, near: float = 0.3,
         return docs.sparkSession.createDataFrame([], schema)
     vocabulary = np.unique(np.concatenate(items.words))
     frequency, total = _word_frequencies(source, vocabulary)
-    rare = frequency <= max(RARE * total, FEWEST)
-    for words in items.words:
-        at = np.searchsorted(vocabulary, np.unique(words))
-        rare[at[np.argsort(frequency[at], kind="stable")[:FEWEST]]] = True
-    terms, weight = vocabulary[rare], np.log((total + 2) / (frequency[rare] + 1)).astype(np.float32)
-    passages = stored(_passages(source, terms, items.longest), "passages")
-    space = _latent_space(passages, items, terms, weight)
+    terms = choose_terms(items, vocabulary, frequency, total, in_order)
+    passages = stored(_passages(source, items, terms), "passages")
+    space = _latent_space(passages, items, terms)
 
     def latent(words: list[np.ndarray]) -> np.ndarray:
-        rows = _vectors(words, terms, weight) @ space
+        rows = Vectors.of(words, terms).times(space)
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
-    targets = latent(items.words)
+    targets, classes = latent(items.words), items.classes
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places = []
@@ -194,12 +287,13 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, near: float = 0.3,
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]
                 words = [w.view(np.uint64) for w in part["words"]]
+                alike = (latent(words) @ targets.T >= near) & (part["size"].to_numpy()[:, None] == classes)
                 found = []
-                for row, item in np.argwhere(latent(words) @ targets.T >= near):
+                for row, item in np.argwhere(alike):
                     size = len(items.words[item])
-                    overlap = common_subsequence(places[item], size, words[row].tolist()) / size
-                    if overlap >= in_order and np.isin(items.answers[item], words[row]).mean() >= answered:
-                        found.append((part["doc_id"].iloc[row], items.ids[item], overlap, part["start_word"].iloc[row]))
+                    common, back = best_stretch(places[item], size, words[row].tolist())
+                    if common >= in_order * size and np.isin(items.answers[item], words[row]).mean() >= answered:
+                        found.append((part["doc_id"].iloc[row], items.ids[item], common / size, part["start_word"].iloc[row] - back))
                 yield pd.DataFrame(found, columns=["doc_id", "item_id", "overlap", "start_word"])
 
     best = F.max(F.struct("overlap", (-F.col("start_word")).alias("back")))

@@ -315,3 +315,29 @@ def test_piece_ids_equal_the_library(spark):
         assert (got[doc_id].ids, got[doc_id].decoded, got[doc_id].n_tokens) == (ids, library.decode(ids), len(ids))
         assert got[doc_id].ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert got[doc_id].decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+
+
+def test_a_long_benchmark_item_does_not_change_what_short_ones_match(spark):
+    common = [w for w in words(40, 60).split()]
+    rng = random.Random(61)
+    clean = [(k, " ".join(rng.choice(common) for _ in range(3000))) for k in range(60)]
+    short = " ".join(common[:12])
+    long_item = words(1500, 62)
+    items = spark.createDataFrame([(1, short), (2, long_item)], "item_id long, text string")
+    docs = spark.createDataFrame([*clean, (100, words(500, 63) + " " + long_item), (101, words(80, 64) + " " + short + " " + words(80, 65))], DOCS)
+    assert {(r.doc_id, r.item_id) for r in benchmark_overlap(docs, items).collect()} == {(100, 2), (101, 1)}
+
+
+def test_paraphrases_are_found_though_their_rarest_words_were_replaced(spark):
+    common = words(150, 70).split()
+    rng = random.Random(71)
+    docs = [(k, " ".join(rng.choice(common) for _ in range(300))) for k in range(200)]
+    items, planted = [], []
+    for k in range(30):
+        item = [rng.choice(common) if rng.random() < 0.6 else f"rare{k}x{j}" for j in range(40)]
+        lost = [j for j, w in enumerate(item) if w.startswith("rare")][:5]
+        items.append((k, " ".join(item)))
+        planted.append((1000 + k, docs[k][1] + " " + " ".join(f"new{k}x{j}" if j in lost else w for j, w in enumerate(item))))
+    got = benchmark_overlap(spark.createDataFrame([*docs, *planted], DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    pairs = {(r.doc_id, r.item_id) for r in got}
+    assert len({(1000 + k, k) for k in range(30)} & pairs) >= 27 and all(d >= 1000 for d, _ in pairs)
