@@ -33,9 +33,9 @@ from emporium.llm.hashing import BASE, INVERSE, mix, powers, window_minima
 LENGTH = 100
 GRAM = 20
 #: Bytes that are hashed at once; positions among them take 24 bits.
-_AT_ONCE = 8_000_000
+_AT_ONCE = 1_000_000
 #: Text that one suffix array covers, about; and runs of one anchor beyond which their strings are compared by hash instead.
-_BLOCK, _CROWD = 4_000_000, 2_000
+_BLOCK, _CROWD = 1_000_000, 2_000
 _VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -66,7 +66,7 @@ def string_runs(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Rows in portions of some megabytes of text; a longer text comes alone."""
+    """Rows in portions of about a megabyte of text; a longer text comes alone."""
     size, at = 0, 0
     for k, n in enumerate(batch.column("n_bytes").to_pylist()):
         if size and size + n > _AT_ONCE:
