@@ -85,11 +85,19 @@ def shingles(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(owner)
 
 
+#: Positions that 24 bits can tell apart.
+_POSITIONS = 1 << 24
+
+
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every window of ``width`` hashes, the position of the smallest, the first of equal ones.
 
-    Takes at most 2**24 hashes; they are compared by their upper 40 bits.
+    Hashes are compared by their upper 40 bits; the lower ones carry the
+    position, so longer arrays are taken in overlapping pieces.
     """
+    if len(hashes) > _POSITIONS:
+        step = _POSITIONS - width + 1
+        return np.concatenate([window_minima(hashes[at : at + _POSITIONS], width) + at for at in range(0, len(hashes) - width + 1, step)])
     least = (hashes & np.uint64(0xFFFFFFFFFF000000)) | np.arange(len(hashes), dtype=np.uint64)
     have = 1
     while have < width:

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from emporium.llm import near_duplicates, repeated_text
+from emporium.llm import hashing, near_duplicates, repeated_text
 from emporium.llm.benchmark_overlap import benchmark_overlap, common_subsequence
 from emporium.llm.common import held_out
 from emporium.llm.components import components
 from emporium.llm.digest_index import DigestIndex
-from emporium.llm.fuzzy_passages import chains, shared_passages
+from emporium.llm.fuzzy_passages import chains, seeds, shared_passages
 from emporium.llm.packing import WordEncoder, best_two_fit, pack_documents
 from emporium.llm.personal_data import personal_data, span_report
 from emporium.llm.piece_ids import piece_ids
@@ -341,3 +341,39 @@ def test_paraphrases_are_found_though_their_rarest_words_were_replaced(spark):
     got = benchmark_overlap(spark.createDataFrame([*docs, *planted], DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
     pairs = {(r.doc_id, r.item_id) for r in got}
     assert len({(1000 + k, k) for k in range(30)} & pairs) >= 27 and all(d >= 1000 for d, _ in pairs)
+
+
+def test_a_passage_is_found_whole_though_its_parts_came_first_elsewhere(spark):
+    parts = [words(25, 80 + k) for k in range(3)]
+    rows = [(k, f"{words(40, 90 + k)} {part} {words(40, 95 + k)}") for k, part in enumerate(parts)]
+    rows += [(10, words(30, 100) + " " + " ".join(parts)), (11, " ".join(parts) + " " + words(30, 101))]
+    got = [r for r in shared_passages(spark.createDataFrame(rows, DOCS)).collect() if (r.doc_id, r.source_id) == (11, 10)]
+    assert len(got) == 1 and got[0].end_word - got[0].start_word >= 60 and got[0].matched > 0.9
+
+
+def test_long_texts_get_the_seeds_that_short_ones_get(monkeypatch):
+    text = words(3000, 110)
+    whole = seeds([text, text])
+    monkeypatch.setattr(hashing, "_POSITIONS", 1000)
+    pieces = seeds([text, text])
+    assert all((whole[k] == pieces[k]).all() for k in whole) and (whole["text"] == 1).sum() == (whole["text"] == 0).sum()
+
+
+def test_shared_passages_are_those_of_brute_force(spark):
+    rng = random.Random(120)
+    shared = [words(60, 121 + k) for k in range(4)]
+    rows = [(k, " ".join(rng.choice(shared) if rng.random() < 0.4 else words(30, 1000 * k + j) for j in range(4))) for k in range(40)]
+    seen, repeats = set(), {}
+    for doc_id, text in rows:
+        w = text.split()
+        runs = {(i, " ".join(w[i : i + 51])) for i in range(len(w) - 50)}
+        repeats[doc_id] = {i for i, run in runs if run in seen or " ".join(w[:i + 50]).find(run) >= 0}
+        seen |= {run for _, run in runs}
+    found = {}
+    for r in shared_passages(spark.createDataFrame(rows, DOCS)).collect():
+        found.setdefault(r.doc_id, []).append((r.start_word, r.end_word))
+    assert {d for d, places in repeats.items() if places} == set(found)
+    # The outermost seeds lie at most 11 words inside a passage, and a repeated run may span two passages.
+    for doc_id, places in repeats.items():
+        covered = {k for a, b in found.get(doc_id, ()) for k in range(a, b)}
+        assert all(len(covered & set(range(i, i + 51))) >= 51 - 2 * 11 for i in places)
