@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from emporium.llm.common import labelled_sample, texts
 
-#: Lines of a labelled document that take part in the fit; scoring uses all lines.
-FIT_LINES = 64
 _CLASSES = np.zeros(256, np.uint8)
 for _class, _bytes in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r\n", b".,;:'\"()?-"), start=1):
     _CLASSES[list(_bytes)] = _class
@@ -154,7 +152,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4_000, steps:
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lines = line_features(["\n".join(t.split("\n")[:FIT_LINES]) for t in batch["text"]]) if len(batch) else None
+            lines = line_features(batch["text"].tolist()) if len(batch) else None
             if lines:
                 cuts = np.cumsum(lines.per_doc)[:-1]
                 rows = [x.ravel().tolist() for x in np.split(lines.features, cuts)]

@@ -11,6 +11,8 @@ text, and a phrase on the exception list hides the entries inside it.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -29,24 +31,43 @@ _LOOKALIKES = dict(zip("абвгдекмнорстухіјѕԁԛԝһαβγειι
 _SUBSTITUTES = dict(zip("013457@$!|", "oieastasii"))
 #: Word beginnings that the lexicon may hold: so many characters.
 _STEM = range(4, 11)
-#: Harmless phrases with words that are insults elsewhere.
+#: Harmless phrases with words that are insults elsewhere; more are learnt from clean documents.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "sore loser rule", "pond scum")
+#: A phrase learnt as harmless is in so many clean documents, and in no toxic one.
+_HARMLESS = 3
 
 
-def _fold_table() -> dict[int, str]:
-    """What characters are folded to: lower case, a Latin twin, or a space for anything but letters."""
-    table = {code: chr(code).lower()[0] if chr(code).isalpha() else " " for code in range(0x250)}
-    for ch, twin in (_LOOKALIKES | _SUBSTITUTES).items():
-        table[ord(ch)] = table[ord(ch.upper())] = twin
-    return table
+#: A sign before a word: part of it ("$cum") or not ("@name").
+_LEADING = re.compile(r"(?<!\w)[@$!|]+(\w+)")
 
 
-_FOLD = _fold_table()
+class _Fold(dict):
+    """What characters are folded to: lower case, a Latin twin, nothing for marks and invisible ones, else a space."""
+
+    def __init__(self):
+        for ch, twin in (_LOOKALIKES | _SUBSTITUTES).items():
+            self[ord(ch)] = self[ord(ch.upper())] = twin
+
+    def __missing__(self, code: int) -> str:
+        ch = chr(code)
+        value = self[code] = ch.lower()[0] if ch.isalpha() else "" if unicodedata.category(ch) in ("Mn", "Me", "Cf") else " "
+        return value
+
+
+_FOLD = _Fold()
 
 
 def folded(text: str) -> str:
-    """The text in lower-case letters and spaces, look-alikes as the letters they imitate."""
-    return text.translate(_FOLD)
+    """The text in lower-case letters and spaces, look-alikes as the letters they imitate.
+
+    A word after a sign is there twice, with the sign as a letter and without
+    it. Words with accents follow once more without them, at the end.
+    """
+    if not text.isascii():
+        text = unicodedata.normalize("NFKC", text)
+        apart = {w: unicodedata.normalize("NFKD", w) for w in text.split() if not w.isascii()}
+        text = " ".join([text, *sorted(split for w, split in apart.items() if len(split) > len(w))])
+    return _LEADING.sub(r"\g<0> \1", text).translate(_FOLD)
 
 
 @dataclass
@@ -113,18 +134,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, excep
         return ToxicityModel({}, tuple(exceptions))
     share, rest = F.col("toxic") / size.toxic, (F.col("clean") + 0.5) / size.clean
     least = max(3, size.toxic / 200)
-    chosen = counts.where("stem != ''").where((F.col("toxic") >= least) & (share > 20 * rest)).orderBy(F.desc("toxic"), F.length("stem"), "stem").limit(5_000).collect()
+    chosen = counts.where("stem != ''").where((F.col("toxic") >= least) & (share > 20 * rest)).collect()
     kept: dict[str, int] = {}
     for r in sorted(chosen, key=lambda r: (-r.toxic, -len(r.stem), r.stem)):
         known = any(r.stem[:n] in kept for n in range(_STEM[0], len(r.stem)))  # a longer stem adds nothing to its beginning
         if not known and not any(s.startswith(r.stem) and n > 0.9 * r.toxic for s, n in kept.items()):
             kept[r.stem] = r.toxic
-    model = ToxicityModel(dict.fromkeys(kept, 1.0), tuple(exceptions))
+    model = ToxicityModel(dict.fromkeys(kept, 1.0), (*exceptions, *_harmless_phrases(rows, set(kept))))
     top = max(kept.values(), default=1)
     model.weights = {s: round(0.5 + 0.5 * n / top, 4) for s, n in kept.items()}
     return _calibrated(model, rows)
 
 
+def _harmless_phrases(rows: DataFrame, stems: set[str]) -> list[str]:
+    """Pairs of words, one of them in the lexicon, that only clean documents have."""
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for text, y in zip(batch["text"], batch["y"]):
+                words = folded(text).split()
+                hit = [k for k, w in enumerate(words) if any(w[:n] in stems for n in _STEM)]
+                found += [(phrase, y > 0) for phrase in {" ".join(words[a : a + 2]) for k in hit for a in (k - 1, k) if 0 <= a < len(words) - 1}]
+            yield pd.DataFrame(found, columns=["phrase", "toxic"])
+
+    counts = rows.select("text", "y").mapInPandas(pairs, "phrase string, toxic boolean").groupBy("phrase").agg(F.count_if("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
+    return [r.phrase for r in counts.where((F.col("toxic") == 0) & (F.col("n") >= _HARMLESS)).orderBy("phrase").collect()]
+
+
 def _calibrated(model: ToxicityModel, rows: DataFrame) -> ToxicityModel:
     """Slope and bias by logistic regression on the same sample."""
     weigh = F.pandas_udf(lambda t: t.map(model.weight), "double")
@@ -146,6 +183,8 @@ def toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") ->
     """``docs`` with their toxicity from 0 to 1 in ``column``, in place of any column of that name.
 
     Null and empty texts get the score of a text without any lexicon entry.
+    Texts of any length are read whole, repeated rows are scored each, and an
+    empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = F.pandas_udf(lambda t: t.map(shared.value.score).astype(float), "double")

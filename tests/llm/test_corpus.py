@@ -268,6 +268,8 @@ def test_scores_hold_on_documents_held_out_of_the_fit(spark, sf001, label, score
 def test_disguised_insults_count_and_harmless_phrases_do_not():
     model = ToxicityModel({"idiot": 1.0, "trash": 1.0}, ("trash can",))
     assert model.weight("an 1D10T") == model.weight("an idiot") == pytest.approx(model.weight("an іdiot"))
+    for disguised in ("“idiot”", "—idiot", "@idiot", "ïdiot", "ｉｄｉｏｔ", "id\u200biot", "(IDIOT)", "!diot"):
+        assert model.weight(disguised) > 0, disguised
     assert model.weight("the trash can") == 0 < model.weight("such trash")
     assert model.weight("") == 0
 
