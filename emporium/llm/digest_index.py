@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm.common import stored, texts
+from emporium.llm.common import free_names, stored, texts
 
 #: Runs of white space other than one space; single spaces are already in normal form.
 _RUNS = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -75,10 +75,14 @@ class DigestIndex:
         )
 
     def new_documents(self, docs: DataFrame) -> DataFrame:
-        """``docs`` without those that ``add`` rejects, all columns as they were."""
-        kept = self.add(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"), F.col("times").alias("_times"))
-        keyed = docs.withColumn("_key", text_digest(docs["text"]))
-        found = keyed.join(kept, (keyed["_key"] == kept["_digest"]) & keyed["doc_id"].eqNullSafe(kept["_id"]))
-        repeated = found.where("_times > 1").dropDuplicates(["_key"])
-        return found.where("_times = 1").unionByName(repeated).select(docs.columns)
+        """``docs`` without those that ``add`` rejects, all columns as they were; treats odd rows as ``add`` does."""
+        own, kept_id, kept_digest, times = free_names(docs, "own_digest", "kept_id", "kept_digest", "times")
+        kept = self.add(docs).where("kept").select(F.col("doc_id").alias(kept_id), F.col("text_sha256").alias(kept_digest), F.col("times").alias(times))
+        keyed = docs.withColumn(own, text_digest(docs["text"]))
+        found = keyed.join(kept, (F.col(own) == F.col(kept_digest)) & F.col("doc_id").eqNullSafe(F.col(kept_id)))
+        repeated = found.where(F.col(times) > 1).dropDuplicates([own])
+        return found.where(F.col(times) == 1).unionByName(repeated).select(docs.columns)
 
+    def close(self) -> None:
+        """Take the index out of the session's catalog; its files stay, and another index can be opened on them."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")

@@ -57,7 +57,10 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which document stands for each text, after adding all to a new digest index."""
-    return DigestIndex(spark, run_folder(spark, "digest-index")).add(read_documents(spark, root)).drop("times")
+    index = DigestIndex(spark, run_folder(spark, "digest-index"))
+    verdicts = index.add(read_documents(spark, root)).drop("times")
+    index.close()
+    return verdicts
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

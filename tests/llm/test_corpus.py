@@ -379,3 +379,14 @@ def test_shared_passages_are_those_of_brute_force(spark):
     for doc_id, places in repeats.items():
         covered = {k for a, b in found.get(doc_id, ()) for k in range(a, b)}
         assert all(len(covered & set(range(i, i + 51))) >= 51 - 2 * 11 for i in places)
+
+
+def test_pipeline_stages_keep_columns_named_like_their_own(spark, odd_docs, sf0001):
+    names = ("_id", "_digest", "_key", "_times", "_toxicity", "toxicity", "own_digest", "kept_id", "times", "kept_digest")
+    docs = odd_docs.withColumns({c: F.lit("mine") for c in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf0001)
+        assert kept.columns == docs.columns, name
+        assert {r[c] for r in kept.select(*names).collect() for c in names} == {"mine"}, name
+        assert stage(spark, docs.limit(0), sf0001).collect() == []
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, sf0001).count() > 0
