@@ -9,9 +9,10 @@ executor costs at most the stage at work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.llm.benchmark_overlap import benchmark_overlap
-from emporium.llm.common import read_documents, stored
+from emporium.llm.common import free_names, read_documents, stored
 from emporium.llm.digest_index import DigestIndex
 from emporium.llm.near_duplicates import one_of_each_class
 from emporium.llm.packing import pack_documents
@@ -24,15 +25,22 @@ TOXIC = 0.7
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that are likely toxic go; null and empty ones stay."""
     model = fit_toxicity(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return toxicity(docs, model, "_toxicity").where(f"_toxicity < {TOXIC}").drop("_toxicity")
+    (score,) = free_names(docs, "toxicity")
+    return toxicity(docs, model, score).where(F.col(score) < TOXIC).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return DigestIndex(spark, run_folder(spark, "digest-index")).new_documents(docs)
+    """One document of each text stays, white space aside: that of the smallest id. Null counts as empty."""
+    index = DigestIndex(spark, run_folder(spark, "digest-index"))
+    kept = index.new_documents(docs)
+    index.close()
+    return kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each group of near copies stays: that of the smallest id."""
     return one_of_each_class(docs)
 
 
@@ -43,6 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents' tokens in sequences of 4096; longer documents are cut into pieces, empty ones are an end token alone."""
     return pack_documents(docs, default_tokenizer("word_bpe_49k.json"))
 
 
