@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIMESTAMP_FORMAT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
-WHOLE_NUMBER = r"^[0-9]+(\.0+)?$"
+WHOLE_NUMBER = r"^[0-9]+(\.0+)?\z"
 
 
 def col_(c: str | Column) -> Column:

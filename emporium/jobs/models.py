@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from emporium.jobs.market import order_distances
 from emporium.operators.keys import with_scalars
 from emporium.plans import features as fe
+from emporium.plans import model_reports as mr
 from emporium.plans import models as mo
 from emporium.plans.lake import DEFAULT_AS_OF, Lake
+from emporium.plans.versions import read_kept
 from emporium.session import kept_folder, run_folder
 from emporium.sources.feeds import FEEDS, read_feed
 
@@ -384,7 +386,6 @@ def model_registry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def registry_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Models run, retained and dropped, with the registry rows newest first."""
-    from emporium.plans.model_reports import registry_summary as summarise
-
-    return summarise(model_registry(spark, root))
+    """Models run, retained and dropped, with all stored registry rows newest first; nothing is fitted unless no run is stored."""
+    stored = read_kept(spark, f"{kept_folder(spark, 'models', root)}/ml_model_registry")
+    return mr.registry_summary(model_registry(spark, root) if stored is None else stored)

@@ -257,19 +257,18 @@ def profile(feeds: dict[str, DataFrame]) -> DataFrame:
     scan per feed and aggregated together; the exact distinct count is
     Spark's two-phase distinct aggregation on (feed, column, value).
     """
-    parts, totals = [], []
+    parts = []
     for name, df in feeds.items():
-        cols = FEEDS[name].columns
-        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols]))
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in FEEDS[name].columns]))
         parts.append(df.select(F.lit(name).alias("feed"), pairs.alias("p")).select("feed", "p.column_name", "p.value"))
-        totals.append(df.agg(F.count(F.lit(1)).alias("total_rows")).select(F.lit(name).alias("feed"), "total_rows"))
-    stats = _union(parts).groupBy("feed", "column_name").agg(
-        F.count("value").alias("_present"),
+    # Every landing row gives one value per column, so a column's rows are the feed's.
+    out = _union(parts).groupBy("feed", "column_name").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("value").isNull()).alias("null_count"),
         F.count_distinct("value").alias("distinct_count"),
         F.min(F.char_length("value")).alias("min_length"),
         F.max(F.char_length("value")).alias("max_length"),
     )
-    out = stats.join(F.broadcast(_union(totals)), "feed").withColumn("null_count", F.col("total_rows") - F.col("_present"))
     pct = F.when(F.col("total_rows") > 0, F.round(F.col("null_count").cast("decimal(38,10)") * 100 / F.col("total_rows"), 2)).otherwise(F.lit(0))
     return out.select(
         "feed", "column_name", "total_rows", "null_count", pct.cast("double").alias("null_pct"), "distinct_count",

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.operators.keys import with_scalars
+from emporium.operators.keys import union_all, with_scalars
 
 # Business key of each silver and gold table, in key order.
 TABLE_KEYS: dict[str, tuple[str, ...]] = {
@@ -61,15 +61,19 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) ->
     return df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
 
 
-def check_between(df: DataFrame, column: str, lo: float | None = None, hi: float | None = None) -> DataFrame:
-    """Non-null values outside the inclusive bounds; either bound may be absent."""
-    c = F.col(column)
+def outside(column: str, lo: float | None = None, hi: float | None = None) -> Column:
+    """Whether a value lies outside the inclusive bounds; either bound may be absent, and null never does."""
+    value = F.col(column)
     bad = F.lit(False)
     if lo is not None:
-        bad = bad | (c < F.lit(lo))
+        bad = bad | (value < F.lit(lo))
     if hi is not None:
-        bad = bad | (c > F.lit(hi))
-    return df.where(c.isNotNull() & bad)
+        bad = bad | (value > F.lit(hi))
+    return value.isNotNull() & bad
+
+
+def check_between(df: DataFrame, column: str, lo: float | None = None, hi: float | None = None) -> DataFrame:
+    return df.where(outside(column, lo, hi))
 
 
 def check_relationship(
@@ -204,6 +208,36 @@ DEFAULT_RULES: tuple[Rule, ...] = (
 )
 
 
+#: Rules that a row passes or fails on its own.
+ROW_KINDS = ("not_null", "accepted_values", "between")
+
+
+def failing_rows_of_table(table: str, rules: Sequence[Rule], tables: dict[str, DataFrame]) -> DataFrame:
+    """What all row rules of a table reject, in one scan; a row appears once for each rule it fails."""
+    found = []
+    for rule in rules:
+        column = F.col(rule.columns[0])
+        if rule.kind == "not_null":
+            bad, detail = column.isNull(), F.lit(None).cast("string")
+        elif rule.kind == "accepted_values":
+            bad, detail = ~column.isin(list(rule.args["values"])), column.cast("string")
+        else:
+            bad, detail = outside(rule.columns[0], rule.args.get("lo"), rule.args.get("hi")), column.cast("string")
+        found.append(F.when(bad, F.struct(F.lit(rule.rule_id).alias("rule_id"), detail.alias("detail"))))
+    failed = F.explode(F.array_compact(F.array(*found))).alias("f")
+    return tables[table].select(row_key(TABLE_KEYS[table]).alias("row_key"), failed).select("f.rule_id", "row_key", "f.detail")
+
+
+def all_failing_rows(rules: Sequence[Rule], tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows that any rule rejects: ``rule_id``, ``row_key`` and ``detail``."""
+    by_table: dict[str, list[Rule]] = {}
+    for rule in rules:
+        if rule.kind in ROW_KINDS and rule.table in TABLE_KEYS:
+            by_table.setdefault(rule.table, []).append(rule)
+    alone = [r for r in rules if r not in by_table.get(r.table, [])]
+    return union_all([*[failing_rows_of_table(t, some, tables) for t, some in by_table.items()], *[failing_rows(r, tables) for r in alone]])
+
+
 def failing_rows(rule: Rule, tables: dict[str, DataFrame]) -> DataFrame:
     """The rows a rule rejects, as ``rule_id``, ``row_key`` and ``detail`` text."""
     df = tables[rule.table]

@@ -17,7 +17,7 @@ from emporium.operators.keys import union_all, with_scalars
 
 from emporium.plans import bronze
 from emporium.plans.lake import DEFAULT_AS_OF, Lake
-from emporium.plans.quality import DEFAULT_RULES, Rule, failing_rows
+from emporium.plans.quality import DEFAULT_RULES, Rule, all_failing_rows
 
 # Layout of stored gold tables: range-partitioned and sorted by purchase
 # date, so date filters prune whole files and row groups.
@@ -34,7 +34,7 @@ def write_table(df: DataFrame, path: str, cluster_by: str | None = None, partiti
 
 def quality_summary(spark: SparkSession, tables: dict[str, DataFrame], rules: tuple[Rule, ...], store: str) -> DataFrame:
     """Store every rule's failing rows once and summarise pass and warn per rule."""
-    failing = union_all([failing_rows(r, tables) for r in rules])
+    failing = all_failing_rows(rules, tables)
     failing.write.mode("overwrite").partitionBy("rule_id").parquet(f"{store}/failing_rows")
     counts = spark.read.schema("row_key string, detail string, rule_id string").parquet(f"{store}/failing_rows").groupBy("rule_id").agg(F.count(F.lit(1)).alias("failing_rows"))
     meta = spark.createDataFrame([(r.rule_id, r.kind, r.table) for r in rules], "rule_id string, rule_kind string, table_name string")

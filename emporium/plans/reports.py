@@ -8,6 +8,7 @@ followed by a final merge of k rows each.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,9 +73,14 @@ def headline_kpis(filtered: DataFrame, facts: DataFrame, revenue_column: str = "
     )
 
 
+def in_year(date: str, year: int) -> Column:
+    """A range of dates, which lets the scan skip files and row groups outside it."""
+    return F.col(date).between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
+
+
 def monthly_trend(facts: DataFrame, year: int = 2018, statuses: Sequence[str] | None = None) -> DataFrame:
     """Revenue and orders for each of the twelve months of ``year``."""
-    f = facts.where(F.year("order_purchase_date") == year)
+    f = facts.where(in_year("order_purchase_date", year))
     if _active(statuses):
         f = f.where(F.col("order_status").isin(list(statuses)))
     monthly = f.groupBy(month_start("order_purchase_date").alias("month")).agg(
@@ -247,7 +253,7 @@ def month_state_category(
     An order counts once in each category it has lines in: lines are reduced
     to distinct (order, category) pairs before they meet the order facts.
     """
-    f = facts.where(F.year("order_purchase_date") == year).select(
+    f = facts.where(in_year("order_purchase_date", year)).select(
         "order_id", "customer_id", "order_purchase_date", "payment_value", "avg_review_score"
     )
     f = f.join(customers.select("customer_id", "customer_state"), "customer_id", "inner")

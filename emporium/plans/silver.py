@@ -10,6 +10,8 @@ table still says which file each row came from.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,14 +67,15 @@ def silver_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     return out.select(*SILVER_ORDERS_COLUMNS, *_lineage(real))
 
 
-def type_orders(latest: DataFrame) -> DataFrame:
-    """Type landing order fields: status, the five times and day counts."""
+def type_orders(latest: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Type landing order fields: status, the five times and day counts; ``more`` columns stay as they landed."""
     real = latest.select(
         "order_id",
         blank_to_null("customer_id").alias("customer_id"),
         F.upper(F.trim("order_status")).alias("order_status"),
         *[strict_timestamp(c).alias(c) for c in ORDER_TIMES],
         *_lineage(latest),
+        *more,
     )
     return real.withColumns(
         {

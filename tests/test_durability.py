@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import hours_crossed
+from emporium.functions.columns import hours_crossed, whole_number
 from emporium.jobs import usage
-from emporium.plans import bronze, models
+from emporium.plans import bronze, incremental, models, quality
+from emporium.plans.lake import Lake
 from emporium.plans.refresh import quality_summary
 from emporium.plans.quality import Rule
 from emporium.plans.versions import committed_versions, current_table
@@ -92,3 +93,40 @@ def test_clusters_are_judged_on_all_rows(spark):
     a = to[np.arange(len(x)), own] * 2500 / 2499
     b = np.where(np.eye(3, dtype=bool)[own], np.inf, to).min(1)
     assert got[3].silhouette == pytest.approx(((b - a) / np.maximum(a, b)).mean(), abs=1e-3)
+
+
+def test_a_merge_adds_columns_that_the_table_lacks(spark):
+    # made-up order rows; the second batch has a column that nobody declared
+    columns = FEEDS["orders"].columns
+    schema = ", ".join(f"{c} string" for c in columns) + ", source_file string, file_modified timestamp_ntz"
+    rows = [(f"o{k}", "c", "created", "2018-01-01 10:00:00", "", "", "", "2018-02-01 00:00:00", f"f{k}", dt.datetime(2018, 1, k)) for k in (1, 2)]
+    items = spark.createDataFrame([], "order_id string")
+    first = incremental.merge_orders(None, spark.createDataFrame(rows[:1], schema), items)
+    both = incremental.merge_orders(first, spark.createDataFrame(rows[1:], schema).withColumn("sales_channel", F.lit("app")), items)
+    assert {(r.order_id, r.sales_channel) for r in both.collect()} == {("o1", None), ("o2", "app")}
+    again = incremental.merge_orders(both, spark.createDataFrame(rows[:1], schema), items)
+    assert again.exceptAll(both).count() == 0 == both.exceptAll(again).count()
+
+
+def test_a_second_run_gives_the_same_costs_and_adds_no_run(spark, sf0001):
+    usage.daily_usage(spark, sf0001, as_of="2024-12-01 00:00:00")
+    totals = [usage.cost_summary(spark, sf0001).where("part = 'total'").first().credits for _ in range(2)]
+    assert totals[0] == totals[1] == usage.daily_usage(spark, sf0001).agg(F.sum("credits")).first()[0]
+    runs = usage.run_cost(spark, sf0001).count()
+    usage.run_cost(spark, sf0001)
+    assert spark.read.parquet(f"{kept_folder(spark, 'usage', sf0001)}/run_log").count() == runs
+
+
+def test_row_rules_of_a_table_agree_with_single_checks(spark, sf0001):
+    lake = Lake.shared(spark, sf0001)
+    tables = {name: getattr(lake, name) for name in (*Lake.SILVER, *Lake.GOLD)}
+    rules = [r for r in quality.DEFAULT_RULES if r.table in ("silver_orders", "silver_payments", "silver_order_items") and r.kind in quality.ROW_KINDS]
+    together = quality.all_failing_rows(rules, tables)
+    one_by_one = quality.union_all([quality.failing_rows(r, tables) for r in rules])
+    assert one_by_one.count() > 0
+    assert together.exceptAll(one_by_one).count() == 0 == one_by_one.exceptAll(together).count()
+
+
+def test_whole_numbers_end_with_the_text(spark):
+    got = spark.createDataFrame([("1",), ("40.0",), ("1\n2",), ("x",)], "c string").select(whole_number("c").alias("n")).collect()
+    assert [r.n for r in got] == [1, 40, None, None]

@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 
 from emporium.jobs import models as jobs
-from emporium.plans import measures
+from emporium.plans import measures, periods, silver
 from emporium.plans import model_reports as reports
+from emporium.plans import reports as dashboards
 
 
 def rows(df, *columns):
@@ -118,3 +119,44 @@ def test_late_delivery_tiers_follow_probabilities(spark, sf0001):
     spans = risk.groupby("risk_tier").delay_probability.agg(["min", "max"])
     tiers = [t for t in reports.TIERS if t in spans.index]
     assert all(spans["max"][a] <= spans["min"][b] for a, b in zip(tiers, tiers[1:]))
+
+
+def test_growth_has_a_direction(spark):
+    day = dt.date
+    facts = spark.createDataFrame([("o1", day(2016, 9, 1), Decimal(10)), ("o2", day(2017, 8, 1), Decimal(40)), ("o3", day(2017, 9, 1), Decimal(30))], "order_id string, order_purchase_date date, payment_value decimal(28,2)")
+    got = {r.month: r for r in periods.period_growth(facts, "2016-09", "2017-09").collect()}
+    last = got[day(2017, 9, 1)]
+    assert (last.revenue_mom_growth, last.revenue_yoy_growth, last.growth_direction) == (-0.25, 2.0, "up")
+    assert got[day(2017, 8, 1)].growth_direction == "flat"
+
+
+def test_best_categories_three_ways(spark):
+    lines = spark.createDataFrame([("o1", "p1", Decimal(1)), ("o1", "p1", Decimal(1)), ("o2", "p2", Decimal(9)), ("o3", "p3", Decimal(5))], "order_id string, product_id string, price decimal(18,2)")
+    products = spark.createDataFrame([("p1", "toys"), ("p2", "art"), ("p3", "art")], "product_id string, category_name_english string")
+    kept = spark.createDataFrame([("o1",), ("o3",)], "order_id string")
+    got = {(r.metric, r["rank"]): (r.category, r.value) for r in dashboards.top_categories(lines, products, kept).collect()}
+    assert got == {("units", 1): ("art", 2), ("units", 2): ("toys", 2), ("units_value", 1): ("art", 14), ("units_value", 2): ("toys", 2), ("item_revenue", 1): ("art", 5), ("item_revenue", 2): ("toys", 2)}
+
+
+def test_payment_lines_without_a_key_are_set_aside(spark):
+    rows = [("o1", "1"), (" ", "1"), ("made-up text", None), ("o1", "x")]
+    got = silver.quarantined_payments(spark.createDataFrame(rows, "order_id string, payment_sequential string")).collect()
+    assert {tuple(r) for r in got} == set(rows[1:])
+
+
+def test_model_runs_score_all_rows_and_register_once(spark, sf0001):
+    registry = {r.model_name: r for r in jobs.model_registry(spark, sf0001).collect()}
+    assert set(registry) == {"behavior_segments", "delivery_risk_model", "seller_segments", "satisfaction_model"}
+    assert all((r.status == "RETAINED") == (r.metric_value >= r.threshold) for r in registry.values())
+    summary = jobs.registry_summary(spark, sf0001)
+    assert summary.first().total_models_run == summary.count() >= 4
+    segments, features = jobs.seller_segments(spark, sf0001), jobs.seller_features(spark, sf0001)
+    assert segments.count() == features.count() == registry["seller_segments"].records_scored
+    buyers = jobs.behavior_segments(spark, sf0001)
+    assert buyers.count() == jobs.behavior_features(spark, sf0001).count() and buyers.where("segment_label IS NULL").isEmpty()
+    satisfied = jobs.satisfaction_model(spark, sf0001)
+    assert satisfied.where("confidence NOT BETWEEN 0 AND 1 OR predicted_category NOT IN ('POSITIVE', 'NEUTRAL', 'NEGATIVE')").isEmpty()
+    version = jobs.clv_model_versions(spark, sf0001).first()
+    assert version.customers == jobs.customer_rfm_features(spark, sf0001).count() and -1 <= version.silhouette <= 1
+    risks = jobs.open_order_risk(spark, sf0001)
+    assert risks.where("is_overdue != (days_left < 0) OR delay_probability NOT BETWEEN 0 AND 1").isEmpty() and risks.count() > 0
