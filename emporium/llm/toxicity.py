@@ -38,7 +38,7 @@ _HARMLESS = 3
 
 
 #: A sign before a word: part of it ("$cum") or not ("@name").
-_LEADING = re.compile(r"(?<!\w)[@$!|]+(\w+)")
+_LEADING = re.compile(r"(?<![\w@$!|])[@$!|]++(\w+)")
 
 
 class _Fold(dict):
