@@ -16,6 +16,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -150,11 +151,12 @@ def _harmless_phrases(rows: DataFrame, stems: set[str]) -> list[str]:
     """Pairs of words, one of them in the lexicon, that only clean documents have."""
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        listed = lru_cache(maxsize=300_000)(lambda w: any(w[:n] in stems for n in _STEM))
         for batch in batches:
             found = []
             for text, y in zip(batch["text"], batch["y"]):
                 words = folded(text).split()
-                hit = [k for k, w in enumerate(words) if any(w[:n] in stems for n in _STEM)]
+                hit = [k for k, w in enumerate(words) if listed(w)]
                 found += [(phrase, y > 0) for phrase in {" ".join(words[a : a + 2]) for k in hit for a in (k - 1, k) if 0 <= a < len(words) - 1}]
             yield pd.DataFrame(found, columns=["phrase", "toxic"])
 
