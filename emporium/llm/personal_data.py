@@ -1,10 +1,12 @@
 """Personal data in texts: exact patterns, and weak signals weighed against each other.
 
 Four patterns (e-mail address, IPv4 address, card number, phone number) are
-certain. Other runs of digits or letters may be identifiers too: secrets,
-mistyped card numbers, phone numbers without a country code. For those,
-several labelers vote: the shape of the span, a gazetteer of words around
-it, and the characters next to it. Expectation-maximisation estimates from
+certain. Other spans may be identifiers too: passwords and access tokens,
+social security and bank account numbers, phone numbers without a country
+code. Two labelers propose them: one knows their shapes, one takes what
+follows a word that announces an identifier. All labelers then vote on each:
+the shape of the span, a gazetteer of words before it, and the characters
+next to it. Expectation-maximisation estimates from
 agreement alone how reliable each labeler is; the votes, so weighed, then
 train the classifier that decides about each span.
 
@@ -29,13 +31,24 @@ PATTERNS = {
     "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Runs that may be identifiers: long hexadecimal strings, long numbers, grouped numbers.
-CANDIDATE = r"(?<![A-Za-z0-9])(?:[0-9A-Fa-f]{24,}+|[0-9]{9,}+|\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4})(?![A-Za-z0-9])"
+#: Shapes of identifiers: long hexadecimal strings, long numbers, phone numbers in groups, social
+#: security numbers, bank accounts (IBAN), and long tokens of letters with digits.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9])(?:[0-9A-Fa-f]{24,}+|[0-9]{9,}+|\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}"
+    r"|[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
+    r"|(?<![_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+)(?![A-Za-z0-9])"
+)
+_ANNOUNCING = "token|secret|passw|key|login|account|konto|cuenta|compte|iban|card|karte|tarjeta|carte|phone|tel|mobile|ssn|passport|id"
 #: Words that announce an identifier, looked for before a candidate.
-GAZETTEER = r"(?i)(token|secret|passw|key|login|account|konto|cuenta|compte|iban|card|karte|tarjeta|carte|phone|tel|mobile|ssn|passport|id)\W{0,5}$"
+GAZETTEER = rf"(?i)({_ANNOUNCING})[a-z]{{0,8}}\W{{0,5}}$"
+#: Such a word with the sign that assigns a value, and a value with a digit after it.
+_ASSIGNING = rf"\b(?i:{_ANNOUNCING})[a-z]{{0,8}}\x20?[:=#]\x20?[\"']?"
+ANNOUNCED = _ASSIGNING + r"(?=[^\s0-9]{0,40}[0-9])[^\s\"'<>,;()]{3,63}[^\s\"'<>,;().!?:]"
 #: The labelers that vote on candidates; each sees the span or what is around it.
 LABELERS = ("shape", "gazetteer", "assigned", "quoted", "mixed")
 _AROUND = 24
+#: Complete identifiers: keys in hexadecimal, card numbers, grouped numbers, bank accounts.
+_WELL_FORMED = r"^(?:[0-9A-Fa-f]{32,}|[0-9]{16}|\(?[0-9]{3}\)?[ -][0-9]{2,3}-[0-9]{4}|[A-Z]{2}[0-9]{2}[A-Z0-9 ]{11,36})$"
 
 
 def _valid(kind: Column, hit: Column) -> Column:
@@ -60,8 +73,9 @@ def _pieces(kind: str, pattern: str, needs: Column) -> Column:
 def find_spans(docs: DataFrame) -> DataFrame:
     """One row per document and match: ``row``, ``doc_id``, ``kind``, ``start``, ``end`` (code points, end exclusive), ``hit``, ``before``.
 
-    Kinds are those of ``PATTERNS`` and ``candidate``. A document without any
-    match has one row with a null kind.
+    Kinds are those of ``PATTERNS`` and ``candidate``; a candidate that two
+    labelers propose is there twice. A document without any match has one row
+    with a null kind.
     """
     has_digit = F.col("text").rlike("[0-9]")
     found = [
@@ -70,6 +84,7 @@ def find_spans(docs: DataFrame) -> DataFrame:
         _pieces("card", PATTERNS["card"], has_digit),
         _pieces("phone", PATTERNS["phone"], F.contains("text", F.lit("+"))),
         _pieces("candidate", CANDIDATE, has_digit),
+        _pieces("announced", ANNOUNCED, has_digit & F.col("text").rlike("[:=#]")),
     ]
     nothing = F.array().cast("array<struct<kind:string,hit:string,skip:int,before:string>>")
     rows = (
@@ -82,7 +97,18 @@ def find_spans(docs: DataFrame) -> DataFrame:
     so_far = F.sum(F.col("skip") + F.coalesce(F.char_length("hit"), F.lit(0))).over(Window.partitionBy("row", "kind").orderBy("nth"))
     spans = rows.repartition("row").withColumn("end", so_far.cast("long")).withColumn("start", F.col("end") - F.char_length("hit"))
     ok = F.col("hit").isNotNull() & _valid(F.col("kind"), F.col("hit"))
-    return spans.select("row", "doc_id", F.when(ok, F.col("kind")).alias("kind"), "start", "end", "hit", "before")
+    valid = spans.withColumn("kind", F.when(ok, F.col("kind")))
+    # Of an announced value, the announcement belongs to what is before it.
+    announced, sign = F.col("kind") == "announced", F.regexp_extract("hit", f"^{_ASSIGNING}", 0)
+    return valid.select(
+        "row",
+        "doc_id",
+        F.when(announced, "candidate").otherwise(F.col("kind")).alias("kind"),
+        F.when(announced, F.col("start") + F.char_length(sign)).otherwise(F.col("start")).alias("start"),
+        "end",
+        F.when(announced, F.substr("hit", F.char_length(sign) + 1)).otherwise(F.col("hit")).alias("hit"),
+        F.when(announced, F.right(F.concat("before", sign), F.lit(_AROUND))).otherwise(F.col("before")).alias("before"),
+    )
 
 
 def _votes(spans: DataFrame) -> DataFrame:
@@ -90,11 +116,11 @@ def _votes(spans: DataFrame) -> DataFrame:
     hit, before = F.col("hit"), F.col("before")
     return spans.select(
         "*",
-        (hit.rlike("^[0-9A-Fa-f]{32,}$") | hit.rlike("^[0-9]{16}$") | hit.rlike("-")).cast("int").alias("shape"),
+        hit.rlike(_WELL_FORMED).cast("int").alias("shape"),
         before.rlike(GAZETTEER).cast("int").alias("gazetteer"),
         before.rlike(r"[=:]\s*[\"']?$").cast("int").alias("assigned"),
         before.rlike(r"[\"'(<]$").cast("int").alias("quoted"),
-        (hit.rlike("[0-9]") & hit.rlike("[A-Fa-f]")).cast("int").alias("mixed"),
+        (hit.rlike("[0-9]") & hit.rlike("[A-Za-z]")).cast("int").alias("mixed"),
     )
 
 
@@ -166,7 +192,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     Returns one row per row of ``docs``: ``doc_id`` and ``spans``, an array of
     (start, rank, kind, end) in order. Certain spans always count; a candidate
     counts as kind ``identifier`` if the classifier finds it likelier than not
-    and no certain span overlaps it. Null and empty texts have no spans;
+    and no certain span overlaps it; of those within each other, the widest. Null and empty texts have no spans;
     further columns are ignored.
     """
     spans = stored(find_spans(docs), "spans")
@@ -177,10 +203,12 @@ def personal_data(docs: DataFrame) -> DataFrame:
     rank = F.array_position(F.array(*[F.lit(k) for k in (*PATTERNS, "identifier")]), F.col("kind"))
     # An identifier is hidden by a certain span that reaches into it from before or starts inside it.
     certain = F.col("kind") != "identifier"
-    by_start = Window.partitionBy("row").orderBy("start", "end")
+    by_start = Window.partitionBy("row").orderBy("start", F.desc("end"))
     reach = F.max(F.when(certain, F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ahead = F.min(F.when(certain, F.col("start"))).over(by_start.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     hidden = (F.col("kind") == "identifier") & ((F.coalesce(reach, F.lit(-1)) > F.col("start")) | (F.coalesce(ahead, F.col("end")) < F.col("end")))
+    wider = F.max(F.when(~certain, F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    hidden = hidden | (~certain & (F.coalesce(wider, F.lit(-1)) >= F.col("end")))
     shown = judged.withColumn("hidden", hidden)
     span = F.when(F.col("kind").isNotNull() & ~F.coalesce("hidden", F.lit(False)), F.struct("start", rank.alias("rank"), "kind", "end"))
     return shown.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(span)).alias("spans")).drop("row")

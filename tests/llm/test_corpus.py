@@ -256,6 +256,25 @@ def test_personal_data_equals_the_plain_patterns(spark):
         assert set(filter(None, listed.split(","))) <= set(got[doc_id].spans.split(","))
 
 
+def test_secrets_and_account_numbers_are_personal_data_and_plain_numbers_are_not(spark):
+    # All secrets and numbers here are made up for the test.
+    private = {
+        "my ssn: {} as asked": "123-45-6789",
+        "iban: {}, thanks": "DE89370400440532013000",
+        "api token = '{}'": "zk_live_4tQx81LmPq27RsTv",
+        "the password: {}. Bye": "hunter2-zebra",
+        "🙂 account: {}": "9f86d081884c7d659a2feaa0c55ad015",
+    }
+    harmless = ["in 2019 we sold 12,000 of 15", "room 12-14, see page 300", "order 123456789012 left", "ratio: 15"]
+    rows = [(k, form.format(value)) for k, (form, value) in enumerate(private.items())] * 30
+    rows = [(k, text) for k, (_, text) in enumerate(rows)] + [(1000 + k, text) for k, text in enumerate(harmless * 60)]
+    got = {r.doc_id: r.spans for r in span_report(personal_data(spark.createDataFrame(rows, DOCS))).collect()}
+    for k, (form, value) in enumerate(private.items()):
+        start = form.index("{")
+        assert got[k] == f"identifier:{start}:{start + len(value)}", form
+    assert {got[1000 + k] for k in range(len(harmless))} == {""}
+
+
 @pytest.mark.parametrize("label, scores, least", [("quality", quality_scores, 0.9), ("toxic", toxicity_scores, 0.7)])
 def test_scores_hold_on_documents_held_out_of_the_fit(spark, sf001, label, scores, least):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
