@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.common import labelled_sample, texts
+from emporium.llm.common import labelled_sample, stored, texts
 
 #: Letters of other scripts that look like Latin ones, each over its twin.
 _LOOKALIKES = dict(zip("абвгдекмнорстухіјѕԁԛԝһαβγειικνορτυχω", "a6brдekmhopctyxijsdqwhabyeiikvoptuxw"))
@@ -87,7 +87,10 @@ class ToxicityModel:
         return self.__dict__ | {"_automaton": None}
 
     def weight(self, text: str) -> float:
-        """Sum of the weights found, over the square root of the length in hundreds of characters."""
+        return self.folded_weight(folded(text), len(text))
+
+    def folded_weight(self, text: str, size: int) -> float:
+        """Sum of the weights found in a folded text, normalised by the length that it had before."""
         if self._automaton is None:
             self._automaton = ahocorasick.Automaton()
             for stem, weight in self.weights.items():
@@ -97,7 +100,7 @@ class ToxicityModel:
             self._automaton.make_automaton()
         if not self.weights:
             return 0.0
-        found = list(self._automaton.iter(f" {folded(text)}"))
+        found = list(self._automaton.iter(f" {text}"))
         hidden = [(end - n, end) for end, (n, w) in found if w is None]
         total, last = 0.0, -1
         for end, (n, w) in found:
@@ -105,7 +108,7 @@ class ToxicityModel:
             if w is not None and start != last and not any(a <= start and end <= b for a, b in hidden):
                 total += w
                 last = start  # of the stems at one place, one counts
-        return total / math.sqrt(1 + len(text) / 1000)
+        return total / math.sqrt(1 + size / 1000)
 
     def score(self, text: str) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * self.weight(text) + self.bias))))
@@ -118,35 +121,43 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, excep
     toxic documents that chance does not explain it. Without toxic or without
     clean documents among them, the lexicon stays empty.
     """
-    rows = labelled_sample(docs, labels, "toxic", sample)
-
-    def stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: tuple[Counter, Counter] = (Counter(), Counter())
-        for batch in batches:
-            for text, y in zip(batch["text"], batch["y"]):
-                words = set(folded(text).split())
-                seen[y > 0].update({w[:n] for w in words for n in _STEM if len(w) >= n} | {""})
-        terms = seen[0].keys() | seen[1].keys()
-        yield pd.DataFrame([(t, seen[1][t], seen[0][t]) for t in terms], columns=["stem", "toxic", "clean"])
-
-    counts = rows.select("text", "y").mapInPandas(stems, "stem string, toxic long, clean long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    size = counts.where("stem = ''").first()
-    if not size or not size.toxic or not size.clean:
+    fold = F.pandas_udf(lambda t: t.map(folded), "string")
+    known = labelled_sample(docs, labels, "toxic", sample)
+    # Folded once, since several passes follow.
+    rows = stored(known.select(fold("text").alias("folded"), F.char_length("text").alias("size"), (F.col("y") > 0).alias("toxic")), "toxicity-sample")
+    size = rows.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")).first()
+    if not size.toxic or not size.clean:
         return ToxicityModel({}, tuple(exceptions))
-    share, rest = F.col("toxic") / size.toxic, (F.col("clean") + 0.5) / size.clean
-    least = max(3, size.toxic / 200)
-    chosen = counts.where("stem != ''").where((F.col("toxic") >= least) & (share > 20 * rest)).collect()
+    # So common a stem is one of a few hundred for each word of a text, whatever the sample.
+    toxic = _stem_counts(rows.where("toxic"), max(3, size.toxic / 200))
+    clean = _stem_counts(rows.where("not toxic"), 1, frozenset(toxic))
+    chosen = [(s, n) for s, n in toxic.items() if n / size.toxic > 20 * (clean.get(s, 0) + 0.5) / size.clean]
     kept: dict[str, int] = {}
-    for r in sorted(chosen, key=lambda r: (-r.toxic, -len(r.stem), r.stem)):
-        known = any(r.stem[:n] in kept for n in range(_STEM[0], len(r.stem)))  # a longer stem adds nothing to its beginning
-        if not known and not any(s.startswith(r.stem) and n > 0.9 * r.toxic for s, n in kept.items()):
-            kept[r.stem] = r.toxic
+    for stem, times in sorted(chosen, key=lambda c: (-c[1], -len(c[0]), c[0])):
+        covered = any(stem[:n] in kept for n in range(_STEM[0], len(stem)))  # a longer stem adds nothing to its beginning
+        if not covered and not any(s.startswith(stem) and n > 0.9 * times for s, n in kept.items()):
+            kept[stem] = times
     model = ToxicityModel(dict.fromkeys(kept, 1.0), (*exceptions, *_harmless_phrases(rows, set(kept))))
     top = max(kept.values(), default=1)
     model.weights = {s: round(0.5 + 0.5 * n / top, 4) for s, n in kept.items()}
     return _calibrated(model, rows)
 
 
+def _stem_counts(rows: DataFrame, least: float, among: frozenset[str] | None = None) -> dict[str, int]:
+    """In how many texts each word beginning is, if in ``least`` or more; with ``among``, only for those."""
+
+    def stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of_word = lru_cache(maxsize=300_000)(lambda w: [w[:n] for n in _STEM if len(w) >= n and (among is None or w[:n] in among)])
+        seen: Counter = Counter()
+        for batch in batches:
+            for text in batch["folded"]:
+                seen.update({stem for word in set(text.split()) for stem in of_word(word)})
+        yield pd.DataFrame(seen.items(), columns=["stem", "n"])
+
+    counts = rows.select("folded").mapInPandas(stems, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
+    return {r.stem: r.n for r in counts.where(F.col("n") >= least).collect()}
+
+
 def _harmless_phrases(rows: DataFrame, stems: set[str]) -> list[str]:
     """Pairs of words, one of them in the lexicon, that only clean documents have."""
 
@@ -154,20 +165,20 @@ def _harmless_phrases(rows: DataFrame, stems: set[str]) -> list[str]:
         listed = lru_cache(maxsize=300_000)(lambda w: any(w[:n] in stems for n in _STEM))
         for batch in batches:
             found = []
-            for text, y in zip(batch["text"], batch["y"]):
-                words = folded(text).split()
+            for text, toxic in zip(batch["folded"], batch["toxic"]):
+                words = text.split()
                 hit = [k for k, w in enumerate(words) if listed(w)]
-                found += [(phrase, y > 0) for phrase in {" ".join(words[a : a + 2]) for k in hit for a in (k - 1, k) if 0 <= a < len(words) - 1}]
+                found += [(phrase, toxic) for phrase in {" ".join(words[a : a + 2]) for k in hit for a in (k - 1, k) if 0 <= a < len(words) - 1}]
             yield pd.DataFrame(found, columns=["phrase", "toxic"])
 
-    counts = rows.select("text", "y").mapInPandas(pairs, "phrase string, toxic boolean").groupBy("phrase").agg(F.count_if("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
+    counts = rows.select("folded", "toxic").mapInPandas(pairs, "phrase string, toxic boolean").groupBy("phrase").agg(F.count_if("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
     return [r.phrase for r in counts.where((F.col("toxic") == 0) & (F.col("n") >= _HARMLESS)).orderBy("phrase").collect()]
 
 
 def _calibrated(model: ToxicityModel, rows: DataFrame) -> ToxicityModel:
     """Slope and bias by logistic regression on the same sample."""
-    weigh = F.pandas_udf(lambda t: t.map(model.weight), "double")
-    sample = rows.select(weigh("text").alias("x"), "y").toPandas()
+    weigh = F.pandas_udf(lambda text, size: pd.Series(map(model.folded_weight, text, size), dtype=float), "double")
+    sample = rows.select(weigh("folded", "size").alias("x"), F.col("toxic").cast("double").alias("y")).toPandas()
     x, y = sample["x"].to_numpy(), sample["y"].to_numpy()
     a, b = model.slope, model.bias
     for _ in range(50):
