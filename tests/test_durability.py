@@ -108,6 +108,19 @@ def test_a_merge_adds_columns_that_the_table_lacks(spark):
     assert again.exceptAll(both).count() == 0 == both.exceptAll(again).count()
 
 
+def test_a_backlog_is_merged_day_by_day_and_stored_once(spark, tmp_path):
+    # made-up landing rows: a line before its order, then two versions of the order and a repeat of the line
+    schema = ", ".join(f"{c} string" for c in FEEDS["orders"].columns) + ", source_file string, file_modified timestamp_ntz"
+    rows = [("o1", "c", status, "2018-01-01 10:00:00", "", "", "", "2018-02-01 00:00:00", f"f{k}", dt.datetime(2018, 1, k)) for k, status in ((2, "created"), (3, "shipped"))]
+    items = spark.createDataFrame([(o, dt.datetime(2018, 1, k)) for o, k in (("o1", 1), ("o1", 4), ("o2", 4))], "order_id string, file_modified timestamp_ntz")
+    table = incremental.apply_daily(spark, spark.createDataFrame(rows, schema), items, str(tmp_path))
+    assert {(r.order_id, r.order_status) for r in table.collect()} == {("o1", "SHIPPED"), ("o2", "UNAVAILABLE")}
+    changes = spark.read.parquet(f"{tmp_path}/changes").orderBy("order_id", "merged_on").collect()
+    assert [(r.order_status, r.merged_on.day, r.replaced_on and r.replaced_on.day) for r in changes] == [
+        ("UNAVAILABLE", 1, 2), ("CREATED", 2, 3), ("SHIPPED", 3, None), ("UNAVAILABLE", 4, None)
+    ]
+
+
 def test_a_second_run_gives_the_same_costs_and_adds_no_run(spark, sf0001):
     usage.daily_usage(spark, sf0001, as_of="2024-12-01 00:00:00")
     totals = [usage.cost_summary(spark, sf0001).where("part = 'total'").first().credits for _ in range(2)]
