@@ -245,3 +245,15 @@ def test_silver_job_keeps_bronze_lineage(spark, sf0001):
     assert written.where("checksum IS NULL OR loaded_at IS NULL").count() == 0
     again = layers.silver_payments(spark, sf0001)
     assert again.count() == out.count()
+
+
+def test_feeds_stream_side_by_side_and_load_each_file_once(spark):
+    work = scratch()
+    folder = f"{work}/landing"
+    # made-up sellers and order lines
+    _write_csv(folder, "sellers", "s1.csv", [("s1", "01000", "sao paulo", "SP")], T1)
+    _write_csv(folder, "order_items", "i1.csv", [("o1", "1", "p", "s1", None, "5", "1")], T1)
+    for _ in range(2):
+        queries = landing.stream_feeds_to_bronze(spark, folder, ("sellers", "order_items"), f"{work}/bronze", f"{work}/cp", max_files=1)
+        assert len(queries) == 2 and not any(q.isActive for q in queries)
+        assert sorted(r.feed for r in spark.read.parquet(f"{work}/bronze").collect()) == ["order_items", "sellers"]
