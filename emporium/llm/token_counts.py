@@ -109,7 +109,7 @@ class PrefixCounter:
         return known[piece]
 
     def _total(self, text: str) -> int:
-        return sum(len(self._tokenize(as_bytes(piece).translate(self._names))) for piece in self._split(text))
+        return sum(self._prefix(as_bytes(piece))[0] for piece in self._split(text))
 
     def table(self, text: str) -> list[int]:
         """Counts at each prefix of a text without special tokens, the empty one first."""

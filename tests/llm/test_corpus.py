@@ -409,3 +409,10 @@ def test_pipeline_stages_keep_columns_named_like_their_own(spark, odd_docs, sf00
         assert {r[c] for r in kept.select(*names).collect() for c in names} == {"mine"}, name
         assert stage(spark, docs.limit(0), sf0001).collect() == []
     assert corpus_pipeline.STAGES[-1][1](spark, docs, sf0001).count() > 0
+
+
+def test_counts_come_from_the_table_of_prefixes():
+    from emporium.llm.token_counts import PrefixCounter, default_tokenizer
+
+    counter = PrefixCounter(default_tokenizer("byte_bpe_50k.json"))
+    assert counter.count("unbelievable") == counter._prefixes["unbelievable"][0] == counter.table("unbelievable")[-1]
