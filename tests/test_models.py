@@ -1,8 +1,24 @@
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from emporium.jobs import models as jobs
 from emporium.plans import models
 
 
+@pytest.fixture
+def counted(spark):
+    """Adds a column to a table, and counts how often its rows are computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def count(x):
+        seen.add(1)
+        return x
+
+    return seen, lambda df, c: df.withColumn(c, count.asNondeterministic()(c))
+
+
 def test_fits_share_their_passes_over_the_rows(spark):
     rng = np.random.default_rng(5)
     x = np.concatenate([rng.normal(c, 0.2, (200, 2)) for c in (0, 5, 9)])
@@ -12,3 +28,14 @@ def test_fits_share_their_passes_over_the_rows(spark):
     got = models.select_k(df, "k", ["x", "y"], [2, 3], restarts=20).collect()
     assert [r.k for r in got if r.is_best] == [3]
     assert max(tracker.getJobIdsForGroup(None)) - before < 150
+
+
+def test_value_segments_compute_the_features_once(spark, counted, monkeypatch):
+    seen, count = counted
+    rows = spark.range(60).selectExpr(
+        "cast(id as string) customer_key", "cast(id % 7 as int) recency_days", "id % 3 frequency", "cast(id % 5 as decimal(38,2)) monetary",
+        "cast(id % 5 as double) avg_order_value", "cast(id % 2 as int) lifespan_days", "0D purchase_regularity", "cast(id % 5 as double) predicted_clv",
+    )
+    monkeypatch.setattr(jobs, "customer_rfm_features", lambda *_: count(rows, "predicted_clv"))
+    assert jobs.clv_segments(spark, "value-features").count() == 60
+    assert seen.value == 60
