@@ -1,9 +1,10 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from emporium.jobs import models as jobs
-from emporium.plans import models
+from emporium.plans import features, models
 
 
 @pytest.fixture
@@ -39,3 +40,12 @@ def test_value_segments_compute_the_features_once(spark, counted, monkeypatch):
     monkeypatch.setattr(jobs, "customer_rfm_features", lambda *_: count(rows, "predicted_clv"))
     assert jobs.clv_segments(spark, "value-features").count() == 60
     assert seen.value == 60
+
+
+def test_behavior_segments_compute_the_features_once(spark, counted, monkeypatch):
+    seen, count = counted
+    rng = np.random.default_rng(1)
+    rows = pd.DataFrame({c: rng.random(60) for c in features.BEHAVIOR_FEATURES}).assign(customer_id=[str(k) for k in range(60)], order_count=1)
+    monkeypatch.setattr(jobs, "behavior_features", lambda *_: count(spark.createDataFrame(rows), "freight_ratio"))
+    assert jobs.behavior_segments(spark, "behavior-features").count() == 60
+    assert seen.value == 60
