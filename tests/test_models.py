@@ -49,3 +49,10 @@ def test_behavior_segments_compute_the_features_once(spark, counted, monkeypatch
     monkeypatch.setattr(jobs, "behavior_features", lambda *_: count(spark.createDataFrame(rows), "freight_ratio"))
     assert jobs.behavior_segments(spark, "behavior-features").count() == 60
     assert seen.value == 60
+
+
+def test_a_forest_computes_its_rows_once(spark, counted):
+    seen, count = counted
+    rows = spark.range(100).selectExpr("cast(id as double) x", "cast(id > 50 as double) y")
+    models.train_forest(count(rows, "x"), ["x"], "y", trees=2, depth=2)
+    assert seen.value == 100
