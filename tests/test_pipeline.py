@@ -149,6 +149,17 @@ def test_stream_upsert_survives_restart_and_replaces_stubs(spark):
     assert final == {"o1": (0, "DELIVERED"), "o2": (1, "UNAVAILABLE")}
 
 
+def test_stream_upsert_stores_a_batch_without_the_whole_table(spark):
+    work = scratch()
+    # made-up orders, one to a file
+    for k in range(6):
+        _write_csv(f"{work}/landing", "orders", f"o{k}.csv", [(f"o{k}", "c", "created", "2018-01-01 10:00:00", None, None, None, None)], T1 + dt.timedelta(days=k))
+    landing.stream_orders_upsert(spark, f"{work}/landing", f"{work}/t", f"{work}/cp", max_files=1)
+    assert landing.current_table(spark, f"{work}/t").count() == 6 == landing.upserted_orders(spark, f"{work}/t").count()
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/t")
+    assert stored.count() == 12  # each order once in its batch and once in the table
+
+
 def test_landing_csv_reader_keeps_each_files_columns(spark):
     from emporium.sources.landing import discover_files, read_landing_csv
 
