@@ -1,3 +1,5 @@
+import threading
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -56,3 +58,20 @@ def test_a_forest_computes_its_rows_once(spark, counted):
     rows = spark.range(100).selectExpr("cast(id as double) x", "cast(id > 50 as double) y")
     models.train_forest(count(rows, "x"), ["x"], "y", trees=2, depth=2)
     assert seen.value == 100
+
+
+def test_the_registry_fits_its_models_side_by_side_and_keeps_every_row(spark, monkeypatch):
+    together = threading.Barrier(4, timeout=60)
+
+    def run(name):
+        def fit(spark, root, folder):
+            together.wait()
+            jobs._register(spark, root, models.registry_row(spark, name, jobs._now(), "f1", 0.7, 0.65, 1, ""))
+
+        return fit
+
+    names = ["behavior", "delivery", "satisfaction", "seller"]
+    for name in names:
+        monkeypatch.setattr(jobs, f"_{name}_run", run(name))
+    monkeypatch.setattr(jobs, "seller_features", lambda *_: None)
+    assert sorted(r.model_name for r in jobs.model_registry(spark, "side-by-side").collect()) == names
