@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.keys import latest_per_key, union_all
 from emporium.operators.ranking import cumulative_by_key
+from emporium.plans.gold import line_totals
 from emporium.operators import stats
 from emporium.plans.models import stratified_split
 
@@ -89,3 +90,11 @@ def test_stratified_split_counts_within_one(spark):
 def test_union_all_keeps_every_part(spark):
     parts = [spark.createDataFrame([(i,)], "x int") for i in range(7)]
     assert sorted(r.x for r in union_all(parts).collect()) == list(range(7))
+
+
+def test_line_totals_send_each_line_once(spark):
+    # made-up order lines
+    lines = spark.createDataFrame([("o1", "p1", "s1"), ("o1", "p1", "s2"), ("o1", None, "s2"), ("o2", None, None)], "order_id string, product_id string, seller_id string")
+    totals = line_totals(lines.selectExpr("*", "1.0 price", "1.0 freight_value", "2.0 total_item_value"))
+    assert {tuple(r)[:4] for r in totals.collect()} == {("o1", 3, 1, 2), ("o2", 1, 0, 0)}
+    assert "Expand" not in totals._jdf.queryExecution().toString()
