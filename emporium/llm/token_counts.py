@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from emporium.llm.common import texts
 
-#: Words, and prefixes of pieces, that a worker remembers at a time.
+#: Words, and pieces of them, that a worker remembers at a time.
 KEPT = 300_000
-#: Space next to other white space: there, pieces reach across spaces.
-_RUN = re.compile(r"\s | \s|\s\Z")
+#: A word with the white space before it. No piece reaches across the end of a word.
+_WORD = re.compile(r"\s*\S+|\s+")
+#: White space to Python, but not to the vocabulary.
+_SEPARATOR = re.compile(r"[\x1c-\x1f]")
 #: How the vocabulary splits texts into pieces. Only used on letters up to U+024F, on which all versions of Unicode agree.
 _PIECES = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _BEYOND = re.compile(r"[^\0-\u024f]")
@@ -71,9 +73,9 @@ class PrefixCounter:
         self._vocab = {t.translate(back) for t in tok.get_vocab(with_added_tokens=False)}
         self._longest = max(map(len, self._vocab))
         self._adjacent = _Kept(self._may_follow)
+        self._heads = _Kept(self._table)
         self._prefixes: dict[str, tuple[int, str]] = {}
-        self._first = _Kept(self._total)
-        self._later = _Kept(lambda word: self._total(f" {word}"))
+        self._words = _Kept(self._total)
 
     def _may_follow(self, pair: tuple[str, str]) -> bool:
         """Whether the vocabulary keeps two tokens apart when they meet."""
@@ -82,30 +84,37 @@ class PrefixCounter:
     def _split(self, text: str) -> list[str]:
         if _BEYOND.search(text):
             return [text[a:b] for _, (a, b) in self._library_split(text)]
+        if text[text[:1] == " " :].isalpha():
+            return [text]
         return _PIECES.findall(text)
 
-    def _prefix(self, piece: str) -> tuple[int, str]:
-        """Token count and last token of a piece, or of a part from its start; one character per byte."""
-        known = self._prefixes
-        if piece in known:
-            return known[piece]
-        if len(known) >= KEPT or not known:
-            known.clear()
-            known[""] = (0, "")
-        done = len(piece) - 1
-        while piece[:done] not in known:
-            done -= 1
-        count, last = known[piece[:done]]
-        for i in range(done + 1, len(piece) + 1):
+    def _table(self, piece: str) -> list[tuple[int, str]]:
+        """Token count and last token at each prefix of a piece, the empty one first; one character per byte.
+
+        Many pieces begin alike, so the tables of their first 4 and 8 bytes are remembered.
+        """
+        vocab, adjacent = self._vocab, self._adjacent
+        head = 8 if len(piece) > 8 else 4 if len(piece) > 4 else 0
+        known = self._heads[piece[:head]].copy() if head else [(0, "")]
+        last = known[-1][1]
+        for i in range(len(known), len(piece) + 1):
             # One start fits. Most often it is that of the token that ended one byte earlier, else a near one.
             grown = i - 1 - len(last)
             for j in (grown, *range(i - 1, grown, -1), *range(grown - 1, max(-1, i - 1 - self._longest), -1)):
                 token = piece[j:i]
-                if token in self._vocab:
-                    count, last = known[piece[:j]]
-                    if not j or self._adjacent[last, token]:
-                        count, last = known[piece[:i]] = (count + 1, token)
-                        break
+                if token in vocab and (not j or adjacent[known[j][1], token]):
+                    break
+            known.append((known[j][0] + 1, token))
+            last = token
+        return known
+
+    def _prefix(self, piece: str) -> tuple[int, str]:
+        """Token count and last token of a piece; one character per byte."""
+        known = self._prefixes
+        if piece not in known:
+            if len(known) >= KEPT:
+                known.clear()
+            known[piece] = (1, piece) if piece in self._vocab else self._table(piece)[-1]
         return known[piece]
 
     def _total(self, text: str) -> int:
@@ -116,15 +125,16 @@ class PrefixCounter:
         table, done, before = [0], 0, None
         for piece in self._split(text):
             start, coded, at = len(table), as_bytes(piece), 0
+            counts = self._table(coded)
             for ch in piece:
                 at += len(ch.encode())
-                table.append(done + self._prefix(coded[:at])[0])
+                table.append(done + counts[at][0])
             if len(piece) == 3 and piece[0] == "'" and piece[1:].isalpha():
                 table[start + 1] = done + 2  # cut short, a contraction is an apostrophe and a letter
             if before and piece[0].isspace():  # up to here, white space is a single piece
                 table[start] = before[0] + self._prefix(as_bytes(before[1] + piece[0]))[0]
             before = (done, piece) if piece.isspace() else None
-            done += self._prefix(coded)[0]
+            done += counts[-1][0]
         return table
 
     def _parts(self, text: str) -> Iterator[tuple[int, str, bool]]:
@@ -136,14 +146,11 @@ class PrefixCounter:
             at = m.end()
         yield at, text[at:], False
 
-    def _count(self, text: str) -> int:
-        if _RUN.search(text):
-            return self._total(text)
-        first, *later = text.split(" ")
-        return self._first[first] + sum(map(self._later.__getitem__, later))
+    def _split_words(self, text: str) -> list[str]:
+        return [text] if _SEPARATOR.search(text) else _WORD.findall(text)
 
     def count(self, text: str) -> int:
-        return sum(1 if special else self._count(part) for _, part, special in self._parts(text))
+        return sum(1 if special else sum(map(self._words.__getitem__, self._split_words(part))) for _, part, special in self._parts(text))
 
     def fit(self, text: str, budget: int) -> int:
         """Characters of the longest prefix of at most ``budget`` tokens; special tokens are never cut."""
@@ -154,15 +161,13 @@ class PrefixCounter:
                     return start
                 used += 1
                 continue
-            words = [part] if _RUN.search(part) else part.split(" ")
             at = start
-            for k, word in enumerate(words):
-                n = self._later[word] if k else self._count(word)
+            for word in self._split_words(part):
+                n = self._words[word]
                 if used + n > budget:
-                    table = self.table(f" {word}" if k else word)
-                    return at + max(i for i, c in enumerate(table) if used + c <= budget)
+                    return at + max(i for i, c in enumerate(self.table(word)) if used + c <= budget)
                 used += n
-                at += len(word) + (k > 0)
+                at += len(word)
         return len(text)
 
 

@@ -416,3 +416,16 @@ def test_counts_come_from_the_table_of_prefixes():
 
     counter = PrefixCounter(default_tokenizer("byte_bpe_50k.json"))
     assert counter.count("unbelievable") == counter._prefixes["unbelievable"][0] == counter.table("unbelievable")[-1]
+
+
+def test_words_are_remembered_alike_after_any_white_space():
+    from emporium.llm.token_counts import PrefixCounter, default_tokenizer
+
+    counter = PrefixCounter(default_tokenizer("byte_bpe_50k.json"))
+    lines = "one end.\nAnother  end.\n\n Another\tend.\x1c end.\n"
+    whole = counter._tokenize  # counts the pieces of a text without the tables
+    true = sum(len(whole("".join(counter._names[b] for b in lines[i:j].encode()))) for _, (i, j) in counter._library_split(lines))
+    assert counter.count(lines) == true
+    counter = PrefixCounter(default_tokenizer("byte_bpe_50k.json"))
+    assert counter.count("one end.\nAnother  end.") == counter.count("one end.") + counter.count("\nAnother") + counter.count("  end.")
+    assert set(counter._words) == {"one", " end.", "\nAnother", "  end."}
